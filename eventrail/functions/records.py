@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 LATENCY_DIVISOR = 1_000_000
 
 # A well-formed record value: optional minus and digits, one comma, then a
-# number with optional minus, digits, a fraction and an optional exponent.
-RECORD_VALUE = r"^(-?[0-9]+),(-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?)$"
+# number with optional minus, digits, a dot, digits and an optional exponent.
+RECORD_VALUE = r"^(-?[0-9]+),(-?[0-9]+\.[0-9]+(E-?[0-9]+)?)$"
 
 
 def scaled_latency(latency_ms: Column) -> Column:
