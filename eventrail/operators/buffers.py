@@ -32,6 +32,7 @@ from eventrail.operators.ordered import ranked_desc
 # Tie-break value of an event: above any saved position.
 EVENT_PRIORITY = 1 << 40
 ALL_STAGES = (1, 2, 3, 4, 5)
+STATE_COLUMNS = ["run_id", "stage", "part", "seq", "payload", "copies"]
 
 
 @dataclass(frozen=True)
@@ -61,9 +62,11 @@ def stage_buffers(settings: DataFrame, events: DataFrame, saved: DataFrame,
     """Retained entries of every (run, [scope], stage, part).
 
     ``settings``: one row per run with run_id, parallelism and capacities.
-    ``events``: run_id, [scope], seq, payload, instance; one row per number.
-    ``saved``: run_id, [scope], stage, slot, pos, seq, payload; one row per slot position.
-    Returns run_id, [scope], stage, part, seq, payload, copies.
+    ``events``: run_id, [scope], seq, payload, instance, incarnation; one row per number.
+    ``saved``: run_id, [scope], stage, slot, seq, payload, prio, incarnation: entries
+    already in a buffer (savepoint rows have ``prio = pos`` and no incarnation;
+    entries kept by an earlier run keep theirs).
+    Returns run_id, [scope], stage, part, seq, payload, copies, prio, incarnation, cap.
     """
     sc = list(scope)
     cfg = settings.select("run_id", "parallelism", "capacities")
@@ -76,6 +79,7 @@ def stage_buffers(settings: DataFrame, events: DataFrame, saved: DataFrame,
         top = F.greatest(*[_capacity(s) for s in used]) if len(used) > 1 else _capacity(used[0])
         per_route.append(ev.select(
             "run_id", *sc, F.lit(i).alias("route"), route.part.alias("part"), "seq", "payload",
+            "incarnation",
             "capacities", F.array(*[F.lit(s) for s in used]).alias("stages"),
             top.alias("top")))
     routed = per_route[0]
@@ -83,16 +87,17 @@ def stage_buffers(settings: DataFrame, events: DataFrame, saved: DataFrame,
         routed = routed.unionByName(extra)
     routed = routed.filter(F.col("top") > 0)
     first = ranked_desc(routed, ["run_id", *sc, "route", "part"]).filter(F.col("rank") <= F.col("top"))
-    ev_stage = (first.select("run_id", *sc, "part", "seq", "payload", "capacities",
+    ev_stage = (first.select("run_id", *sc, "part", "seq", "payload", "incarnation", "capacities",
                              F.col("rank").alias("ev_rank"), F.explode("stages").alias("stage"))
                 .withColumn("cap", _capacity(F.col("stage")))
                 .filter((F.col("cap") > 0) & (F.col("ev_rank") <= F.col("cap")))
                 .select("run_id", *sc, "stage", "part", "seq", "payload", "cap",
-                        F.lit(EVENT_PRIORITY).cast("bigint").alias("prio")))
+                        F.lit(EVENT_PRIORITY).cast("bigint").alias("prio"),
+                        F.col("incarnation").cast("int")))
     sv = (saved.filter(F.col("stage").isin(*stages)).join(cfg, "run_id")
           .withColumn("cap", _capacity(F.col("stage"))).filter(F.col("cap") > 0)
           .select("run_id", *sc, F.col("stage").cast("int"), F.col("slot").alias("part"), "seq",
-                  "payload", "cap", F.col("pos").cast("bigint").alias("prio")))
+                  "payload", "cap", F.col("prio").cast("bigint"), F.col("incarnation").cast("int")))
     cand = ev_stage.unionByName(sv)
     ranked = ranked_desc(cand, ["run_id", *sc, "stage", "part"], tiebreak="prio")
     kept = ranked.filter(F.col("rank") <= F.col("cap"))
@@ -102,16 +107,19 @@ def stage_buffers(settings: DataFrame, events: DataFrame, saved: DataFrame,
     else:
         copies = F.lit(1)
     return kept.select("run_id", *sc, F.col("stage").cast("int"), F.col("part").cast("int"),
-                       "seq", "payload", copies.cast("bigint").alias("copies"))
+                       "seq", "payload", copies.cast("bigint").alias("copies"), "prio",
+                       "incarnation", "cap")
 
 
 def distinct_saved(savepoints: DataFrame) -> DataFrame:
-    """Savepoint rows once each (rows equal in run, stage, slot, pos are copies)."""
-    return savepoints.dropDuplicates(["run_id", "stage", "slot", "pos"])
+    """Savepoint rows once each (rows equal in run, stage, slot, pos are copies), as buffer entries."""
+    return (savepoints.dropDuplicates(["run_id", "stage", "slot", "pos"])
+            .withColumns({"prio": F.col("pos").cast("bigint"),
+                          "incarnation": F.lit(None).cast("int")}))
 
 
 def latest_events(emissions: DataFrame) -> DataFrame:
-    """Per (run_id, seq): payload and instance of the highest-incarnation emission."""
+    """Per (run_id, seq): incarnation, instance and payload of the highest-incarnation emission."""
     return E.latest_emissions(emissions.select("run_id", "seq", "incarnation", "instance", "payload"))
 
 
@@ -121,7 +129,7 @@ def routed_stage_state(runs: DataFrame, emissions: DataFrame, savepoints: DataFr
     settings = RU.valid_runs_of(runs, RU.ROUTED)
     events = latest_events(emissions.join(settings.select("run_id"), "run_id", "left_semi"))
     return stage_buffers(settings, events, distinct_saved(savepoints), routed_routes(),
-                         padded=True, stages=stages)
+                         padded=True, stages=stages).select(*STATE_COLUMNS)
 
 
 def keyed_stage_state(runs: DataFrame, emissions: DataFrame, savepoints: DataFrame,
@@ -184,6 +192,7 @@ def restart_state_history(runs: DataFrame, emissions: DataFrame, savepoints: Dat
     events = (before.groupBy("run_id", "restart", "seq").agg(latest.alias("e"))
               .select("run_id", "restart", "seq", "e.instance", "e.payload"))
     saved = distinct_saved(savepoints).join(restarts.select("run_id", "restart"), "run_id")
+    events = events.withColumn("incarnation", F.lit(None).cast("int"))
     out = stage_buffers(settings, events, saved, routed_routes(), padded=True, scope=["restart"])
     return out.select("run_id", F.col("restart").cast("int").alias("incarnation"), "stage", "part",
                       "seq", "payload", "copies")
