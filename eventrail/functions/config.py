@@ -51,7 +51,7 @@ def ratio_items(stateratio: Column) -> Column:
 def stage_units(items: Column, statesize: Column) -> Column:
     """Units per stage (array of five), or nulls where an item is not a number."""
     def units(i: int) -> Column:
-        item = F.element_at(items, i)
+        item = F.try_element_at(items, F.lit(i))
         ratio = F.when(item.rlike(DECIMAL_NUMBER), item.try_cast("double"))
         return F.when(ratio.isNotNull(),
                       (ratio / F.lit(100.0) * statesize.cast("double")).cast("bigint"))

@@ -12,7 +12,7 @@ WITH cfg0 AS (
 ), em AS (
   SELECT DISTINCT ON (run_id, seq, incarnation) * FROM emissions WHERE run_id IN (SELECT run_id FROM cfg WHERE job IN ('routed', 'keyed') AND start_offset IS NOT NULL)
 ), ev AS (
-  SELECT run_id, seq, arg_max(payload, incarnation) AS payload, arg_max(instance, incarnation) AS instance FROM em GROUP BY run_id, seq
+  SELECT run_id, seq, arg_max_null(payload, incarnation) AS payload, arg_max(instance, incarnation) AS instance FROM em GROUP BY run_id, seq
 ), e AS (
   SELECT ev.run_id, s.stage, CASE WHEN c.job = 'keyed' THEN ev.instance WHEN s.stage IN (3, 4) THEN ((ev.seq // c.parallelism) % c.parallelism + c.parallelism) % c.parallelism ELSE (ev.seq % c.parallelism + c.parallelism) % c.parallelism END AS part, ev.seq, ev.payload, 1 AS is_event, 0 AS pos, c.caps[s.stage] AS cap, c.job
   FROM ev JOIN cfg c USING (run_id), (SELECT unnest(range(1, 6)) AS stage) s

@@ -1,5 +1,5 @@
 -- Deliveries built from events: every event once, every tenth again a minute later, fixed sink clock.
-WITH e AS (SELECT event_id AS seq, epoch_ms(ts) AS ms FROM events),
+WITH e AS (SELECT event_id AS seq, epoch_us(ts) // 1000 AS ms FROM events),
 first AS (SELECT seq, min(ms) AS first_ms FROM e GROUP BY seq),
 deliveries AS (
   SELECT seq, 1 AS attempt, ms AS emitted_ms FROM e

@@ -15,7 +15,7 @@ WITH cfg0 AS (
   SELECT run_id, incarnation AS k, min(seq) AS c FROM em GROUP BY run_id, incarnation
   QUALIFY incarnation > min(incarnation) OVER (PARTITION BY run_id)
 ), ev AS (
-  SELECT em.run_id, rs.k, em.seq, arg_max(em.payload, em.incarnation) AS payload, arg_max(em.instance, em.incarnation) AS instance
+  SELECT em.run_id, rs.k, em.seq, arg_max_null(em.payload, em.incarnation) AS payload, arg_max(em.instance, em.incarnation) AS instance
   FROM em JOIN rs ON em.run_id = rs.run_id AND em.incarnation < rs.k AND em.seq < rs.c GROUP BY em.run_id, rs.k, em.seq
 ), e AS (
   SELECT ev.run_id, ev.k, s.stage, CASE WHEN s.stage IN (3, 4) THEN ((ev.seq // c.parallelism) % c.parallelism + c.parallelism) % c.parallelism ELSE (ev.seq % c.parallelism + c.parallelism) % c.parallelism END AS part, ev.seq, ev.payload, 1 AS is_event, 0 AS pos, c.caps[s.stage] AS cap

@@ -8,6 +8,7 @@ must name shared storage.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,15 +37,22 @@ def build_session(app_name: str = "eventrail", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, as configured."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session, as configured.
+
+    On a cluster the setting is required. A local-mode session without one
+    (a single machine, as in tests) gets a fresh temporary folder, recorded
+    in the session so later jobs reuse it.
+    """
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running jobs "
-            "that keep state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_KEY} is not set; point it at shared storage "
+                "(for example an HDFS or object-store folder) before running jobs "
+                "that keep state")
+        root = tempfile.mkdtemp(prefix="eventrail-checkpoints-")
+        spark.conf.set(CHECKPOINT_KEY, root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
