@@ -71,21 +71,22 @@ def stage_buffers(settings: DataFrame, events: DataFrame, saved: DataFrame,
     sc = list(scope)
     cfg = settings.select("run_id", "parallelism", "capacities")
     ev = events.join(cfg, "run_id")
-    per_route = []
+    # One pass over the events: each event is emitted once per route, as
+    # (route, part, the route's stages, the largest capacity among them).
+    options = []
     for i, route in enumerate(routes):
         used = [s for s in route.stages if s in stages]
         if not used:
             continue
         top = F.greatest(*[_capacity(s) for s in used]) if len(used) > 1 else _capacity(used[0])
-        per_route.append(ev.select(
-            "run_id", *sc, F.lit(i).alias("route"), route.part.alias("part"), "seq", "payload",
-            "incarnation",
-            "capacities", F.array(*[F.lit(s) for s in used]).alias("stages"),
-            top.alias("top")))
-    routed = per_route[0]
-    for extra in per_route[1:]:
-        routed = routed.unionByName(extra)
-    routed = routed.filter(F.col("top") > 0)
+        options.append(F.struct(F.lit(i).alias("route"), route.part.alias("part"),
+                                F.array(*[F.lit(s) for s in used]).alias("stages"),
+                                top.alias("top")))
+    routed = (ev.select("run_id", *sc, "seq", "payload", "incarnation", "capacities",
+                        F.explode(F.array(*options)).alias("r"))
+              .select("run_id", *sc, "r.route", "r.part", "seq", "payload", "incarnation",
+                      "capacities", "r.stages", "r.top")
+              .filter(F.col("top") > 0))
     first = ranked_desc(routed, ["run_id", *sc, "route", "part"]).filter(F.col("rank") <= F.col("top"))
     ev_stage = (first.select("run_id", *sc, "part", "seq", "payload", "incarnation", "capacities",
                              F.col("rank").alias("ev_rank"), F.explode("stages").alias("stage"))

@@ -43,14 +43,17 @@ def next_point(left: DataFrame, right: DataFrame, group_cols: Sequence[str],
                       .withColumn("_k", F.lit(rk))))
     u = u.withColumn("_b", _block(F.col("_p"), bits))
     # Descending order: the rows before a point are the points after it.
-    w_local = (Window.partitionBy(*g, "_b").orderBy(F.col("_p").desc(), F.col("_k").desc())
+    block = Window.partitionBy(*g, "_b")
+    w_local = (block.orderBy(F.col("_p").desc(), F.col("_k").desc())
                .rowsBetween(Window.unboundedPreceding, -1))
-    local = u.withColumn("_local", F.min(F.when(F.col("_k") != lk, F.col("_p"))).over(w_local))
-    blocks = u.groupBy(*g, "_b").agg(F.min(F.when(F.col("_k") != lk, F.col("_p"))).alias("_bmin"))
+    right_pos = F.when(F.col("_k") != lk, F.col("_p"))
+    local = u.withColumns({"_local": F.min(right_pos).over(w_local),
+                           "_bmin": F.min(right_pos).over(block)})
+    blocks = local.groupBy(*g, "_b").agg(F.min("_bmin").alias("_bmin"))
     w_blocks = (Window.partitionBy(*g).orderBy(F.col("_b").desc())
                 .rowsBetween(Window.unboundedPreceding, -1))
     blocks = blocks.withColumn("_after", F.min("_bmin").over(w_blocks)).drop("_bmin")
-    out = local.filter(F.col("_k") == lk).join(blocks, [*g, "_b"], "left")
+    out = local.filter(F.col("_k") == lk).drop("_bmin").join(blocks, [*g, "_b"], "left")
     return out.select(*g, F.col("_p").alias(pos),
                       F.coalesce("_local", "_after").alias("next"))
 
@@ -99,14 +102,16 @@ def prefix_agg(df: DataFrame, group_cols: Sequence[str], order_col: str, value_c
     g = list(group_cols)
     agg = {"sum": F.sum, "max": F.max}[how]
     d = df.withColumn("_b", _block(F.col(order_col), bits))
-    w_local = (Window.partitionBy(*g, "_b").orderBy(F.col(order_col))
-               .rangeBetween(Window.unboundedPreceding, -1 if strict else 0))
-    d = d.withColumn("_local", agg(F.col(value_col)).over(w_local))
-    blocks = d.groupBy(*g, "_b").agg(agg(F.col(value_col)).alias("_bval"))
+    block = Window.partitionBy(*g, "_b")
+    w_local = block.orderBy(F.col(order_col)).rangeBetween(
+        Window.unboundedPreceding, -1 if strict else 0)
+    d = d.withColumns({"_local": agg(F.col(value_col)).over(w_local),
+                       "_bval": agg(F.col(value_col)).over(block)})
+    blocks = d.groupBy(*g, "_b").agg(F.max("_bval").alias("_bval"))
     w_blocks = (Window.partitionBy(*g).orderBy("_b")
                 .rowsBetween(Window.unboundedPreceding, -1))
     blocks = blocks.withColumn("_before", agg(F.col("_bval")).over(w_blocks)).drop("_bval")
-    d = d.join(blocks, [*g, "_b"], "left")
+    d = d.drop("_bval").join(blocks, [*g, "_b"], "left")
     if how == "sum":
         val = F.coalesce("_local", F.lit(0)) + F.coalesce("_before", F.lit(0))
     else:
@@ -124,15 +129,18 @@ def ranked_desc(df: DataFrame, group_cols: Sequence[str], seq: str = "seq",
     g = list(group_cols)
     order = [F.col(seq).desc()] + ([F.col(tiebreak).desc()] if tiebreak else [])
     d = df.withColumn("_b", _block(F.col(seq), bits))
-    w_local = Window.partitionBy(*g, "_b").orderBy(*order)
-    d = d.withColumn("_lrank", F.row_number().over(w_local))
-    blocks = d.groupBy(*g, "_b").agg(F.count(F.lit(1)).alias("_bn"))
+    block = Window.partitionBy(*g, "_b")
+    d = d.withColumns({"_lrank": F.row_number().over(block.orderBy(*order)),
+                       "_bn": F.count(F.lit(1)).over(block)})
+    # The block table comes from the windowed rows, which are already
+    # partitioned by block, so it needs no second pass over the input.
+    blocks = d.groupBy(*g, "_b").agg(F.max("_bn").alias("_bn"))
     w_blocks = (Window.partitionBy(*g).orderBy(F.col("_b").desc())
                 .rowsBetween(Window.unboundedPreceding, -1))
     blocks = blocks.withColumns({
         "_above": F.coalesce(F.sum("_bn").over(w_blocks), F.lit(0)),
         "n": F.sum("_bn").over(Window.partitionBy(*g)),
     }).drop("_bn")
-    d = d.join(blocks, [*g, "_b"], "left")
+    d = d.drop("_bn").join(blocks, [*g, "_b"], "left")
     return (d.withColumn("rank", (F.col("_above") + F.col("_lrank")).cast("bigint"))
             .drop("_b", "_lrank", "_above"))
