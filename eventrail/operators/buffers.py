@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventrail.functions import routing as RT
@@ -232,3 +232,45 @@ def savepoint_check(runs: DataFrame, savepoints: DataFrame) -> DataFrame:
         F.when(F.col("start_offset").isNull(), F.lit(0).cast("bigint"))
         .otherwise(F.col("above_offset_raw")).alias("above_offset"),
         over.alias("over_capacity"), F.col("_known").isNull().alias("unknown_run"))
+
+
+def redistribute_saved(saved: DataFrame, parallelism: Column) -> DataFrame:
+    """Saved entries of each (run, stage) re-split over ``parallelism`` partitions.
+
+    When a job restarts with another parallelism, the saved lists of all old
+    partitions are concatenated in (slot, pos) order and cut into contiguous,
+    even chunks, the first ``m mod P`` partitions taking one entry more -- the
+    way per-instance list state is redistributed on rescaling. A (run, stage)
+    holds at most the old parallelism times the capacity entries, so ordering
+    them is bounded work. ``slot`` becomes the new partition.
+    """
+    per_stage = Window.partitionBy("run_id", "stage")
+    d = saved.withColumns({
+        "_i": F.row_number().over(per_stage.orderBy("slot", "pos")) - 1,
+        "_m": F.count(F.lit(1)).over(per_stage),
+        "_p": parallelism.cast("bigint"),
+    })
+    q = F.call_function("div", F.col("_m"), F.col("_p"))
+    r = F.pmod(F.col("_m"), F.col("_p"))
+    boundary = r * (q + 1)
+    part = F.when(F.col("_i") < boundary, F.call_function("div", F.col("_i"), q + 1)).otherwise(
+        r + F.call_function("div", F.col("_i") - boundary, F.greatest(q, F.lit(1))))
+    return d.withColumn("slot", part.cast("int")).drop("_i", "_m", "_p")
+
+
+def buffer_restore_rescaled(runs: DataFrame, emissions: DataFrame, savepoints: DataFrame,
+                            new_parallelism: Column) -> DataFrame:
+    """Buffers of restored routed runs restarted at ``new_parallelism`` partitions.
+
+    Saved entries are redistributed (:func:`redistribute_saved`); the run's
+    events are routed with the new parallelism; each buffer keeps its newest
+    entries as usual. ``new_parallelism`` is a column over the run settings.
+    """
+    restored = RU.valid_runs_of(runs.filter(F.col("start_offset").isNotNull()), RU.ROUTED)
+    settings = restored.withColumn("parallelism", new_parallelism.cast("int"))
+    saved = distinct_saved(savepoints).join(settings.select("run_id", "parallelism"), "run_id")
+    saved = redistribute_saved(saved, F.col("parallelism")).drop("parallelism")
+    events = latest_events(emissions.join(settings.select("run_id"), "run_id", "left_semi"))
+    out = stage_buffers(settings, events, saved, routed_routes(), padded=True)
+    return out.join(settings.select("run_id", "parallelism"), "run_id").select(
+        "run_id", "parallelism", *STATE_COLUMNS[1:])

@@ -67,3 +67,14 @@ def savepoint_check(spark: SparkSession, root: str) -> DataFrame:
     """Checks of saved buffers before a restore: repeats, holes, offsets, capacity."""
     t = RunLogs(spark, root)
     return B.savepoint_check(t.runs, t.savepoints)
+
+
+def buffer_restore_rescaled(spark: SparkSession, root: str, extra_partitions: int = 1) -> DataFrame:
+    """Restored routed runs restarted with ``extra_partitions`` more partitions than they had.
+
+    Saved buffers are re-split evenly over the new partitions and the run's
+    events are routed with the new parallelism.
+    """
+    t = RunLogs(spark, root)
+    return B.buffer_restore_rescaled(t.runs, t.emissions, t.savepoints,
+                                     F.col("parallelism") + F.lit(extra_partitions))

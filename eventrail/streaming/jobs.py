@@ -37,6 +37,21 @@ from eventrail.sinks import tables as TB
 from eventrail.streaming import buffers as SB
 
 
+ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
+                   "RocksDBStateStoreProvider")
+PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Stateful processors keep several state variables per operator, which needs RocksDB.
+
+    The provider is recorded in a query's checkpoint on its first run, so this
+    only matters for new queries.
+    """
+    if spark.conf.get(PROVIDER_KEY, None) != ROCKSDB_PROVIDER:
+        spark.conf.set(PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
     """A parquet folder read as a stream with an explicit schema, oldest files first."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -112,6 +127,7 @@ class BufferStream:
 
     def start(self, available_now: bool = True):
         """Process the log files present (or keep running); the rows are discarded."""
+        use_rocksdb_state(self.spark)
         return _run(self.forwarded().writeStream.format("noop"), self.checkpoint, available_now)
 
     def state(self) -> DataFrame:
