@@ -85,6 +85,20 @@ def tagged_source(spark: SparkSession, n: int, instances: int,
         nul_payload(width).alias("payload"))
 
 
+def tagged_stream(spark: SparkSession, rps: int, instances: int,
+                  width: int = PAYLOAD_WIDTH) -> DataFrame:
+    """Unbounded keyed source: ``instances`` parallel generators at ``rps`` rows per second.
+
+    Each partition of Spark's ``rate`` stream is one instance; ``key`` is its
+    index and ``seq`` the stream's number.
+    """
+    s = (spark.readStream.format("rate").option("rowsPerSecond", int(rps))
+         .option("numPartitions", int(instances)).load())
+    return s.select(F.col("value").alias("seq"), F.spark_partition_id().cast("int").alias("key"),
+                    nul_payload(width).alias("payload"),
+                    F.unix_millis(F.col("timestamp")).alias("created_ms"))
+
+
 def bounded_text_source(runs: DataFrame, count: int = 10) -> DataFrame:
     """Per run, the strings ``"0"`` .. ``"<count-1>"``, then end of input."""
     return runs.select("run_id", F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("d")

@@ -145,13 +145,20 @@ def buffered(stream: DataFrame, settings: DataFrame, savepoints: DataFrame | Non
 
 
 def read_state_variable(spark: SparkSession, checkpoint: str, name: str,
-                        operators: Sequence[int] = (0, 1, 2, 3)) -> DataFrame:
-    """The rows of list-state variable ``name`` in a query's checkpoint, whichever operator holds it."""
+                        operators: Sequence[int] = (0, 1, 2, 3),
+                        batch_id: int | None = None) -> DataFrame:
+    """The rows of list-state variable ``name`` in a query's checkpoint, whichever operator holds it.
+
+    ``batch_id`` reads the state as committed by that micro-batch; by default the latest.
+    """
     last = None
     for op in operators:
         try:
-            df = (spark.read.format("statestore").option("path", checkpoint)
-                  .option("operatorId", op).option("stateVarName", name).load())
+            reader = (spark.read.format("statestore").option("path", checkpoint)
+                      .option("operatorId", op).option("stateVarName", name))
+            if batch_id is not None:
+                reader = reader.option("batchId", batch_id)
+            df = reader.load()
             df.schema  # resolves the variable; raises when this operator lacks it
             return df
         except Exception as exc:

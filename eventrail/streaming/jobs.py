@@ -68,7 +68,7 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 
 
 def state_table(spark: SparkSession, checkpoint: str, settings: DataFrame,
-                stages: Sequence[int], padded: bool) -> DataFrame:
+                stages: Sequence[int], padded: bool, batch_id: int | None = None) -> DataFrame:
     """The buffers held in a checkpoint, as run_id, stage, part, seq, payload, copies.
 
     A buffer never holds more than its capacity, so ordering one buffer's
@@ -76,7 +76,8 @@ def state_table(spark: SparkSession, checkpoint: str, settings: DataFrame,
     """
     parts = None
     for s in stages:
-        st = SB.read_state_variable(spark, checkpoint, SB.state_name(s)).select(
+        st = SB.read_state_variable(spark, checkpoint, SB.state_name(s),
+                                    batch_id=batch_id).select(
             F.col("key.run_id").alias("run_id"), F.lit(s).alias("stage"),
             F.col("key.part").cast("int").alias("part"), "list_element.*")
         parts = st if parts is None else parts.unionByName(st)
@@ -130,9 +131,22 @@ class BufferStream:
         use_rocksdb_state(self.spark)
         return _run(self.forwarded().writeStream.format("noop"), self.checkpoint, available_now)
 
-    def state(self) -> DataFrame:
+    def last_batch(self) -> int | None:
+        """The id of the last micro-batch committed to the checkpoint."""
+        commits = f"{self.checkpoint}/commits"
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(commits)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return None
+        ids = [int(st.getPath().getName()) for st in fs.listStatus(path)
+               if st.getPath().getName().isdigit()]
+        return max(ids) if ids else None
+
+    def state(self, batch_id: int | None = None) -> DataFrame:
+        """The buffers as of ``batch_id`` (default: the last committed micro-batch)."""
         t = state_table(self.spark, self.checkpoint, self.settings, self.stages,
-                        padded=self.job == RU.ROUTED)
+                        padded=self.job == RU.ROUTED, batch_id=batch_id)
         if self.job == RU.KEYED:
             return t.select("run_id", "stage", F.col("part").alias("key"), "seq", "payload")
         return t
