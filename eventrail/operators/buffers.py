@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from eventrail.functions import routing as RT
 from eventrail.operators import events as E
 from eventrail.operators import runs as RU
-from eventrail.operators.ordered import ranked_desc
+from eventrail.operators.ordered import BLOCK_COLUMN, ranked_desc, seq_block, strided_block
 
 # Tie-break value of an event: above any saved position.
 EVENT_PRIORITY = 1 << 40
@@ -70,6 +70,7 @@ def stage_buffers(settings: DataFrame, events: DataFrame, saved: DataFrame,
     """
     sc = list(scope)
     cfg = settings.select("run_id", "parallelism", "capacities")
+    events_partitioned = BLOCK_COLUMN in events.columns and not sc
     ev = events.join(cfg, "run_id")
     # One pass over the events: each event is emitted once per route, as
     # (route, part, the route's stages, the largest capacity among them).
@@ -82,12 +83,17 @@ def stage_buffers(settings: DataFrame, events: DataFrame, saved: DataFrame,
         options.append(F.struct(F.lit(i).alias("route"), route.part.alias("part"),
                                 F.array(*[F.lit(s) for s in used]).alias("stages"),
                                 top.alias("top")))
+    if BLOCK_COLUMN not in ev.columns:
+        ev = ev.withColumn(BLOCK_COLUMN, seq_block(F.col("seq")))
     routed = (ev.select("run_id", *sc, "seq", "payload", "incarnation", "capacities",
-                        F.explode(F.array(*options)).alias("r"))
+                        BLOCK_COLUMN, F.explode(F.array(*options)).alias("r"))
               .select("run_id", *sc, "r.route", "r.part", "seq", "payload", "incarnation",
-                      "capacities", "r.stages", "r.top")
+                      "capacities", "r.stages", "r.top", BLOCK_COLUMN)
               .filter(F.col("top") > 0))
-    first = ranked_desc(routed, ["run_id", *sc, "route", "part"]).filter(F.col("rank") <= F.col("top"))
+    partitioned = ["run_id", BLOCK_COLUMN] if events_partitioned else None
+    first = (ranked_desc(routed, ["run_id", *sc, "route", "part"], block=BLOCK_COLUMN,
+                         partitioned_by=partitioned)
+             .filter(F.col("rank") <= F.col("top")))
     ev_stage = (first.select("run_id", *sc, "part", "seq", "payload", "incarnation", "capacities",
                              F.col("rank").alias("ev_rank"), F.explode("stages").alias("stage"))
                 .withColumn("cap", _capacity(F.col("stage")))
@@ -119,16 +125,30 @@ def distinct_saved(savepoints: DataFrame) -> DataFrame:
                           "incarnation": F.lit(None).cast("int")}))
 
 
-def latest_events(emissions: DataFrame) -> DataFrame:
-    """Per (run_id, seq): incarnation, instance and payload of the highest-incarnation emission."""
-    return E.latest_emissions(emissions.select("run_id", "seq", "incarnation", "instance", "payload"))
+def latest_events(emissions: DataFrame, settings: DataFrame) -> DataFrame:
+    """Per (run_id, seq): incarnation, instance and payload of the highest-incarnation emission.
+
+    The rows are shuffled once, by run and block of numbers (blocks scale
+    with the run's parallelism, so each partition of a run gets about 2^16
+    numbers per block); the buffers' first ranking partitions by the same
+    keys and so reuses this exchange. A run with a large share of the log
+    spreads over its many blocks.
+    """
+    p = settings.select("run_id", "parallelism")
+    em = (emissions.select("run_id", "seq", "incarnation", "instance", "payload").join(p, "run_id")
+          .withColumn(BLOCK_COLUMN, strided_block(F.col("seq"), F.col("parallelism")))
+          .drop("parallelism"))
+    latest = F.max_by(F.struct("incarnation", "instance", "payload"), F.col("incarnation"))
+    return (em.repartition("run_id", BLOCK_COLUMN).groupBy("run_id", BLOCK_COLUMN, "seq")
+            .agg(latest.alias("e"))
+            .select("run_id", BLOCK_COLUMN, "seq", "e.incarnation", "e.instance", "e.payload"))
 
 
 def routed_stage_state(runs: DataFrame, emissions: DataFrame, savepoints: DataFrame,
                        stages: Sequence[int] = ALL_STAGES) -> DataFrame:
     """Every stage's partition buffers after all events of each valid routed run."""
     settings = RU.valid_runs_of(runs, RU.ROUTED)
-    events = latest_events(emissions.join(settings.select("run_id"), "run_id", "left_semi"))
+    events = latest_events(emissions, settings)
     return stage_buffers(settings, events, distinct_saved(savepoints), routed_routes(),
                          padded=True, stages=stages).select(*STATE_COLUMNS)
 
@@ -137,7 +157,7 @@ def keyed_stage_state(runs: DataFrame, emissions: DataFrame, savepoints: DataFra
                       stages: Sequence[int] = ALL_STAGES) -> DataFrame:
     """Every stage's per-key buffers after all events of each valid keyed run."""
     settings = RU.valid_runs_of(runs, RU.KEYED)
-    events = latest_events(emissions.join(settings.select("run_id"), "run_id", "left_semi"))
+    events = latest_events(emissions, settings)
     out = stage_buffers(settings, events, distinct_saved(savepoints), keyed_routes(),
                         padded=False, stages=stages)
     return out.select("run_id", "stage", F.col("part").alias("key"), "seq", "payload")
@@ -270,7 +290,7 @@ def buffer_restore_rescaled(runs: DataFrame, emissions: DataFrame, savepoints: D
     settings = restored.withColumn("parallelism", new_parallelism.cast("int"))
     saved = distinct_saved(savepoints).join(settings.select("run_id", "parallelism"), "run_id")
     saved = redistribute_saved(saved, F.col("parallelism")).drop("parallelism")
-    events = latest_events(emissions.join(settings.select("run_id"), "run_id", "left_semi"))
+    events = latest_events(emissions, settings)
     out = stage_buffers(settings, events, saved, routed_routes(), padded=True)
     return out.join(settings.select("run_id", "parallelism"), "run_id").select(
         "run_id", "parallelism", *STATE_COLUMNS[1:])

@@ -146,7 +146,7 @@ class RoutedJob:
         # Stage buffers.
         old_state = (spark.read.parquet(jf.path(f"state/v={batch - 1}")) if batch > 0 else None)
         mine = new_em.join(settings.select("run_id"), "run_id", "left_semi")
-        state = merge_state(settings, old_state, B.latest_events(mine),
+        state = merge_state(settings, old_state, B.latest_events(mine, settings),
                             savepoints if batch == 0 else None, B.routed_routes(), padded=True)
         TB.write_table(state, jf.path(f"state/v={batch}"))
         # Records for acks beyond the position, plus those deferred last time.
@@ -211,7 +211,7 @@ class KeyedJob:
                               F.lit(forwarded).cast("bigint").alias("rows_discarded")
                               ).write.mode("append").parquet(jf.path("sink_counts"))
         old_state = (spark.read.parquet(jf.path(f"state/v={batch - 1}")) if batch > 0 else None)
-        state = merge_state(settings, old_state, B.latest_events(new_em),
+        state = merge_state(settings, old_state, B.latest_events(new_em, settings),
                             savepoints if batch == 0 else None, B.keyed_routes(), padded=False)
         TB.write_table(state, jf.path(f"state/v={batch}"))
         jf.commit_position(batch, _max_logged_us(new_em, pos), None)

@@ -134,3 +134,31 @@ def test_routed_buffers_equal_a_list_model(spark, seqs, saved, p, caps):
                 rows.append((s, payload, copies))
             want[(stage, part)] = sorted(rows)
     assert {k: sorted(v) for k, v in got.items()} == want
+
+
+@SLOW
+@given(steps=st.sets(st.integers(0, 60), min_size=1, max_size=30),
+       p=st.integers(1, 3), cap=st.integers(1, 8))
+def test_buffers_over_many_number_blocks(spark, steps, p, cap):
+    # Numbers far apart land in different blocks, so offsets cross blocks.
+    seqs = sorted(s * 70_001 for s in steps)
+    settings = spark.createDataFrame([(1, p, [cap] * 5, "routed")],
+                                     T.StructType(SETTINGS.fields + [T.StructField("job", T.StringType())]))
+    emissions = spark.createDataFrame([(1, s, 0, 0, f"e{s}") for s in seqs],
+                                      "run_id long, seq long, incarnation int, instance int, payload string")
+    events = B.latest_events(emissions, settings)
+    saved = spark.createDataFrame([], "run_id long, stage int, slot int, seq long, payload string, "
+                                      "prio long, incarnation int")
+    got = sorted((r.stage, r.part, r.seq, r.copies) for r in
+                 B.stage_buffers(settings, events, saved, B.routed_routes(), padded=True).collect())
+    want = []
+    for stage in range(1, 6):
+        parts = defaultdict(list)
+        for s in seqs:
+            parts[s % p if stage not in (3, 4) else (s // p) % p].append(s)
+        for part, entries in parts.items():
+            kept = sorted(entries, reverse=True)[:cap]
+            n = len(entries)
+            for k, s in enumerate(kept):
+                want.append((stage, part, s, cap - n + 1 if (n <= cap and k == n - 1) else 1))
+    assert got == sorted(want)
