@@ -19,7 +19,7 @@ and neither loses nor repeats a record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventrail.functions import ledger as L
@@ -68,16 +68,24 @@ def _beyond(emissions: DataFrame, pos) -> DataFrame:
     return emissions.filter(F.unix_micros("logged_at") > F.lit(pos["logged_us"]))
 
 
+def _observed(obs: Observation, name: str, df: DataFrame, column):
+    """A metric observed during an earlier write; aggregated again if none was recorded.
+
+    Spark records no metrics row when the observed plan was pruned to nothing
+    (an empty increment), and then ``get`` fails; the fallback aggregate is
+    cheap in exactly that case.
+    """
+    try:
+        return obs.get[name]
+    except Exception:
+        return df.agg(F.max(column)).first()[0]
+
+
 def _largest(*values):
     present = [v for v in values if v is not None]
     return max(present) if present else None
 
 
-def _max_logged_us(emissions: DataFrame, pos):
-    top = emissions.agg(F.max(F.unix_micros("logged_at"))).first()[0]
-    return _largest(top, pos["logged_us"] if pos is not None else None)
-
-
 def merge_ledger(spark: SparkSession, path: str, runs: DataFrame, emissions: DataFrame,
                  dump: DataFrame) -> int:
     """Append first-seen times of numbers new to their scope; dump entries take precedence."""
@@ -141,7 +149,10 @@ class RoutedJob:
         TB.write_table(resolved.filter((F.col("job") == RU.ROUTED) & ~F.col("valid"))
                        .select("run_id", "job", "reason"), jf.path("quarantine"))
         settings = resolved.filter(F.col("valid") & (F.col("job") == RU.ROUTED))
-        new_em = _beyond(emissions, pos)
+        # The new position is observed while the rows are processed, not rescanned.
+        em_seen = Observation(f"emissions-{batch}")
+        new_em = _beyond(emissions, pos).observe(
+            em_seen, F.max(F.unix_micros("logged_at")).alias("logged_us"))
         merge_ledger(spark, jf.path("ledger"), runs, new_em, dump)
         # Stage buffers.
         old_state = (spark.read.parquet(jf.path(f"state/v={batch - 1}")) if batch > 0 else None)
@@ -156,7 +167,8 @@ class RoutedJob:
         acks_new = acks_new.select(*RECORD_KEY, "sink_ms")
         if batch > 0 and TB.table_exists(spark, jf.path(f"deferred/v={batch - 1}")):
             acks_new = acks_new.unionByName(spark.read.parquet(jf.path(f"deferred/v={batch - 1}")))
-        top_sink = acks_new.agg(F.max("sink_ms")).first()[0]
+        acks_seen = Observation(f"acks-{batch}")
+        acks_new = acks_new.observe(acks_seen, F.max("sink_ms").alias("sink_ms"))
         ledger = spark.read.parquet(jf.path("ledger")).select("scope", "seq", "first_ms")
         scoped = (acks_new.join(settings.select("run_id", "ledger", "publish_topic"), "run_id")
                   .withColumn("scope", L.scope_of_run(F.col("ledger"), F.col("run_id")))
@@ -175,8 +187,11 @@ class RoutedJob:
                      .select("topic", F.lit(None).cast("binary").alias("key"),
                              R.record_bytes(F.col("value")).alias("value")))
         RS.publish(published, jf.path("published"), self.bootstrap_servers)
+        top_sink = _observed(acks_seen, "sink_ms", acks_new, F.col("sink_ms"))
+        top_logged = _observed(em_seen, "logged_us", new_em, F.unix_micros("logged_at"))
         sink_pos = _largest(top_sink, pos["sink_ms"] if pos is not None else None)
-        jf.commit_position(batch, _max_logged_us(new_em, pos), sink_pos)
+        logged = _largest(top_logged, pos["logged_us"] if pos is not None else None)
+        jf.commit_position(batch, logged, sink_pos)
         return batch
 
     def records(self) -> DataFrame:
@@ -205,7 +220,9 @@ class KeyedJob:
         TB.write_table(resolved.filter((F.col("job") == RU.KEYED) & ~F.col("valid"))
                        .select("run_id", "job", "reason"), jf.path("quarantine"))
         settings = resolved.filter(F.col("valid") & (F.col("job") == RU.KEYED))
-        new_em = _beyond(emissions, pos).join(settings.select("run_id"), "run_id", "left_semi")
+        em_seen = Observation(f"keyed-emissions-{batch}")
+        new_em = (_beyond(emissions, pos).join(settings.select("run_id"), "run_id", "left_semi")
+                  .observe(em_seen, F.max(F.unix_micros("logged_at")).alias("logged_us")))
         forwarded = RS.discard(E.distinct_emissions(new_em))
         spark.range(1).select(F.lit(batch).alias("batch"),
                               F.lit(forwarded).cast("bigint").alias("rows_discarded")
@@ -214,7 +231,9 @@ class KeyedJob:
         state = merge_state(settings, old_state, B.latest_events(new_em, settings),
                             savepoints if batch == 0 else None, B.keyed_routes(), padded=False)
         TB.write_table(state, jf.path(f"state/v={batch}"))
-        jf.commit_position(batch, _max_logged_us(new_em, pos), None)
+        top_logged = _observed(em_seen, "logged_us", new_em, F.unix_micros("logged_at"))
+        logged = _largest(top_logged, pos["logged_us"] if pos is not None else None)
+        jf.commit_position(batch, logged, None)
         return batch
 
     def stage_state(self) -> DataFrame:
