@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrail.operators import buffers as B
+from eventrail.session import scratch_path
+from eventrail.sinks import tables as TB
 from eventrail.tables import RunLogs
 
 
@@ -21,10 +23,16 @@ def keyed_buffer(spark: SparkSession, root: str) -> DataFrame:
     return B.keyed_buffer(t.runs, t.emissions, t.savepoints)
 
 
-def routed_stage_state(spark: SparkSession, root: str) -> DataFrame:
-    """All five stages' partition buffers after every event of each valid routed run."""
+def routed_stage_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """All five stages' partition buffers after every event of each valid routed run.
+
+    Writes the state table to ``out`` (one folder per stage) and returns it.
+    """
+    out = out or scratch_path(spark, "routed-stage-state")
     t = RunLogs(spark, root)
-    return B.routed_stage_state(t.runs, t.emissions, t.savepoints)
+    TB.write_table(B.routed_stage_state(t.runs, t.emissions, t.savepoints), out,
+                   partition_by=["stage"])
+    return TB.read_back(spark, out).select(*B.STATE_COLUMNS)
 
 
 def buffer_restore(spark: SparkSession, root: str) -> DataFrame:
