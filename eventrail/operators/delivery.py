@@ -109,6 +109,21 @@ def latency_summary(latencies: DataFrame) -> DataFrame:
         "run_id", "acks", "min_ms", "max_ms", "mean_ms", "p50_ms", "p95_ms", "p99_ms")
 
 
+def latency_by_incarnation(latencies: DataFrame) -> DataFrame:
+    """Per routed run and incarnation: acks, mean, nearest-rank p50 and p99, and max latency.
+
+    Separates the deliveries of each restart, so the cost of replays shows in
+    the tail rather than only in a mean.
+    """
+    lat = timed_latencies(latencies, RU.ROUTED)
+    keys = ["run_id", "incarnation"]
+    basic = lat.groupBy(*keys).agg(_count("acks"), F.avg("latency_ms").alias("mean_ms"),
+                                   F.max("latency_ms").alias("max_ms"))
+    pct = nearest_rank(lat, keys, "latency_ms", {"p50_ms": 50, "p99_ms": 99})
+    return basic.join(pct, keys).select("run_id", "incarnation", "acks", "mean_ms", "p50_ms",
+                                        "p99_ms", "max_ms")
+
+
 def latency_quantiles_approx(latencies: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per routed run: approximate p50, p90, p99 with rank error about 1 / accuracy."""
     lat = timed_latencies(latencies, RU.ROUTED)

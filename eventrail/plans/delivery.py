@@ -58,6 +58,11 @@ def latency_summary(spark: SparkSession, root: str) -> DataFrame:
     return D.latency_summary(_latencies(RunLogs(spark, root)))
 
 
+def latency_by_incarnation(spark: SparkSession, root: str) -> DataFrame:
+    """Exact latency percentiles per routed run and incarnation."""
+    return D.latency_by_incarnation(_latencies(RunLogs(spark, root)))
+
+
 def latency_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate latency percentiles per routed run, for very large runs."""
     return D.latency_quantiles_approx(_latencies(RunLogs(spark, root)))
