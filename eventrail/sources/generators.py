@@ -17,16 +17,18 @@ from eventrail.session import scratch_path
 
 
 def sequence_stream(spark: SparkSession, rps: int | None = None, start: int = 0,
-                    width: int = PAYLOAD_WIDTH, partitions: int | None = None) -> DataFrame:
+                    width: int = PAYLOAD_WIDTH, partitions: int | None = None,
+                    rows_per_batch: int = 100_000) -> DataFrame:
     """Unbounded stream of events ``start``, ``start + 1``, … at ``rps`` rows per second.
 
     ``created_ms`` is the stream's emission time of the row. Unthrottled
-    (``rps=None``) uses one batch per trigger of as many rows as
-    ``rowsPerBatch`` allows.
+    (``rps=None``), each trigger emits ``rows_per_batch`` rows stamped with
+    the batch time. A restart on the same checkpoint resumes numbering at the
+    saved position.
     """
     if rps is None:
         reader = (spark.readStream.format("rate-micro-batch")
-                  .option("rowsPerBatch", 100_000).option("startTimestamp", 0))
+                  .option("rowsPerBatch", int(rows_per_batch)).option("startTimestamp", 0))
     else:
         reader = spark.readStream.format("rate").option("rowsPerSecond", int(rps))
     if partitions:

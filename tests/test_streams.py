@@ -73,3 +73,26 @@ def test_latency_stream_with_a_restart_equals_batch_latency(spark, sf001):
     cols = ["run_id", "seq", "incarnation", "first_ms", "latency_ms"]
     assert _rows(job.latencies(), cols) == _rows(
         LA.event_latency(t.runs, t.emissions, t.acks, t.ledger_dump), cols)
+
+
+def test_sequence_stream_resumes_at_the_saved_position(spark):
+    import time
+    from eventrail.sources.generators import sequence_stream
+    folder = tempfile.mkdtemp(prefix="sequence-stream-")
+
+    def run_until(batch_id):
+        q = (sequence_stream(spark, rows_per_batch=25, width=4).writeStream.format("parquet")
+             .option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/ckpt")
+             .trigger(processingTime="100 milliseconds").start())
+        while q.lastProgress is None or q.lastProgress["batchId"] < batch_id:
+            time.sleep(0.1)
+        q.stop()
+
+    run_until(1)
+    first = spark.read.parquet(f"{folder}/out").count()
+    run_until(4)
+    rows = spark.read.parquet(f"{folder}/out").collect()
+    seqs = sorted(r.seq for r in rows)
+    assert len(seqs) > first
+    assert seqs == list(range(len(seqs)))
+    assert all(r.payload == "\u0000" * 4 for r in rows)
