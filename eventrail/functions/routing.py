@@ -16,18 +16,24 @@ from pyspark.sql import functions as F
 BLOCK_STAGES = (3, 4)
 
 
+def _positive(parallelism: Column) -> Column:
+    """P as a long, or null when it is not positive (such a run has no partitions)."""
+    p = parallelism.cast("bigint")
+    return F.when(p > 0, p)
+
+
 def modulo_part(seq: Column, parallelism: Column) -> Column:
-    return F.pmod(seq, parallelism.cast("bigint")).cast("int")
+    return F.pmod(seq, _positive(parallelism)).cast("int")
 
 
 def floor_div(seq: Column, parallelism: Column) -> Column:
     """Floor division of a long by a positive divisor, in integer arithmetic."""
-    p = parallelism.cast("bigint")
+    p = _positive(parallelism)
     return F.call_function("div", seq - F.pmod(seq, p), p)
 
 
 def block_part(seq: Column, parallelism: Column) -> Column:
-    return F.pmod(floor_div(seq, parallelism), parallelism.cast("bigint")).cast("int")
+    return F.pmod(floor_div(seq, parallelism), _positive(parallelism)).cast("int")
 
 
 def stage_part(stage: Column, seq: Column, parallelism: Column) -> Column:

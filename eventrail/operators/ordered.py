@@ -128,7 +128,7 @@ def seq_block(seq: Column, bits: int = DEFAULT_BITS) -> Column:
 def strided_block(seq: Column, stride: Column, bits: int = DEFAULT_BITS) -> Column:
     """Blocks of ``2**bits * stride`` numbers: about ``2**bits`` per partition of a run
     whose numbers are spread over ``stride`` partitions. Non-decreasing in ``seq``."""
-    return F.call_function("div", seq, F.lit(1 << bits) * stride.cast("bigint"))
+    return F.call_function("div", seq, F.lit(1 << bits) * F.greatest(stride.cast("bigint"), F.lit(1)))
 
 
 def ranked_desc(df: DataFrame, group_cols: Sequence[str], seq: str = "seq",
