@@ -68,7 +68,7 @@ def _beyond(emissions: DataFrame, pos) -> DataFrame:
     return emissions.filter(F.unix_micros("logged_at") > F.lit(pos["logged_us"]))
 
 
-def _observed(obs: Observation, name: str, df: DataFrame, column):
+def _observed(obs: Observation, name: str, df: DataFrame, column, how: str = "max"):
     """A metric observed during an earlier write; aggregated again if none was recorded.
 
     Spark records no metrics row when the observed plan was pruned to nothing
@@ -78,7 +78,8 @@ def _observed(obs: Observation, name: str, df: DataFrame, column):
     try:
         return obs.get[name]
     except Exception:
-        return df.agg(F.max(column)).first()[0]
+        agg = F.count(column) if how == "count" else F.max(column)
+        return df.agg(agg).first()[0]
 
 
 def _largest(*values):
@@ -220,17 +221,20 @@ class KeyedJob:
         TB.write_table(resolved.filter((F.col("job") == RU.KEYED) & ~F.col("valid"))
                        .select("run_id", "job", "reason"), jf.path("quarantine"))
         settings = resolved.filter(F.col("valid") & (F.col("job") == RU.KEYED))
+        # The stages forward every event and the sink discards it; the rows are
+        # counted as they flow into the buffers, so the log is read once.
         em_seen = Observation(f"keyed-emissions-{batch}")
         new_em = (_beyond(emissions, pos).join(settings.select("run_id"), "run_id", "left_semi")
-                  .observe(em_seen, F.max(F.unix_micros("logged_at")).alias("logged_us")))
-        forwarded = RS.discard(E.distinct_emissions(new_em))
-        spark.range(1).select(F.lit(batch).alias("batch"),
-                              F.lit(forwarded).cast("bigint").alias("rows_discarded")
-                              ).write.mode("append").parquet(jf.path("sink_counts"))
+                  .observe(em_seen, F.max(F.unix_micros("logged_at")).alias("logged_us"),
+                           F.count(F.lit(1)).alias("rows")))
         old_state = (spark.read.parquet(jf.path(f"state/v={batch - 1}")) if batch > 0 else None)
         state = merge_state(settings, old_state, B.latest_events(new_em, settings),
                             savepoints if batch == 0 else None, B.keyed_routes(), padded=False)
         TB.write_table(state, jf.path(f"state/v={batch}"))
+        forwarded = _observed(em_seen, "rows", new_em, F.lit(1), how="count")
+        spark.range(1).select(F.lit(batch).alias("batch"),
+                              F.lit(forwarded).cast("bigint").alias("rows_discarded")
+                              ).write.mode("append").parquet(jf.path("sink_counts"))
         top_logged = _observed(em_seen, "logged_us", new_em, F.unix_micros("logged_at"))
         logged = _largest(top_logged, pos["logged_us"] if pos is not None else None)
         jf.commit_position(batch, logged, None)
