@@ -30,8 +30,8 @@ def routed_stage_state(spark: SparkSession, root: str, out: str | None = None) -
     """
     out = out or scratch_path(spark, "routed-stage-state")
     t = RunLogs(spark, root)
-    TB.write_table(B.routed_stage_state(t.runs, t.emissions, t.savepoints), out,
-                   partition_by=["stage"])
+    TB.append_new(spark, B.routed_stage_state(t.runs, t.emissions, t.savepoints), out,
+                  ["run_id", "stage", "part", "seq"], partition_by=["stage"])
     return TB.read_back(spark, out).select(*B.STATE_COLUMNS)
 
 

@@ -4,17 +4,19 @@ A job keeps everything it needs to continue in one folder (by default a
 fresh folder under the session's ``spark.checkpoint.dir``):
 
 ``ledger/``     insert-only first-seen times per (scope, seq); a key keeps its first write
-``state/v=K/``  the stage buffers after run K (kept entries with their tie-break)
+``state/``      one folder per attempt: the stage buffers (kept entries with their tie-break)
 ``records/``    insert-only output records keyed by (run_id, seq, incarnation), by batch
-``deferred/``   acks whose first-seen time was not yet known, retried next run
-``position/``   per run K: the last logged_at and sink_ms processed
-``quarantine/`` runs rejected by validation, with the reason
+``deferred/``   one folder per attempt: acks whose first-seen time was not yet known
+``position/``   per committed run: the last logged_at and sink_ms processed, and the
+                state and deferred folders that run wrote
+``quarantine/`` insert-only: runs rejected by validation, with the reason
 
 Each run reads only log rows beyond the saved position, merges them into the
 ledger and the buffers, writes the new records and publishes them, and
-writes the position last. Every write before that is idempotent (insert-only
-or a rewrite of run K's own folder), so a run that dies is simply run again
-and neither loses nor repeats a record.
+appends the position last. Nothing is ever rewritten or removed: merges are
+insert-only and each attempt writes fresh folders, which only count once a
+position row names them. A run that dies is simply run again and neither
+loses nor repeats a record.
 """
 
 from __future__ import annotations
@@ -54,13 +56,19 @@ class JobFolder:
         pos = self.spark.read.parquet(self.path("position"))
         return pos.orderBy(F.col("batch").desc()).first()
 
-    def commit_position(self, batch: int, logged_us, sink_ms) -> None:
+    def commit_position(self, batch: int, logged_us, sink_ms, state_path: str,
+                        deferred_path: str | None = None) -> None:
         row = self.spark.range(1).select(
             F.lit(batch).cast("int").alias("batch"),
             F.lit(logged_us).cast("bigint").alias("logged_us"),
-            F.lit(sink_ms).cast("bigint").alias("sink_ms"))
+            F.lit(sink_ms).cast("bigint").alias("sink_ms"),
+            F.lit(state_path).cast("string").alias("state_path"),
+            F.lit(deferred_path).cast("string").alias("deferred_path"))
         row.write.mode("append").parquet(self.path("position"))
 
+    def attempt_path(self, name: str, batch: int) -> str:
+        return TB.fresh_path(self.path(name), f"run{batch}")
+
 
 def _beyond(emissions: DataFrame, pos) -> DataFrame:
     if pos is None or pos["logged_us"] is None:
@@ -147,8 +155,8 @@ class RoutedJob:
         pos = jf.last_position()
         batch = 0 if pos is None else pos["batch"] + 1
         resolved = RU.resolve_runs(runs)
-        TB.write_table(resolved.filter((F.col("job") == RU.ROUTED) & ~F.col("valid"))
-                       .select("run_id", "job", "reason"), jf.path("quarantine"))
+        TB.append_new(spark, resolved.filter((F.col("job") == RU.ROUTED) & ~F.col("valid"))
+                      .select("run_id", "job", "reason"), jf.path("quarantine"), ["run_id"])
         settings = resolved.filter(F.col("valid") & (F.col("job") == RU.ROUTED))
         # The new position is observed while the rows are processed, not rescanned.
         em_seen = Observation(f"emissions-{batch}")
@@ -156,18 +164,18 @@ class RoutedJob:
             em_seen, F.max(F.unix_micros("logged_at")).alias("logged_us"))
         merge_ledger(spark, jf.path("ledger"), runs, new_em, dump)
         # Stage buffers.
-        old_state = (spark.read.parquet(jf.path(f"state/v={batch - 1}")) if batch > 0 else None)
+        old_state = spark.read.parquet(pos["state_path"]) if pos is not None else None
         mine = new_em.join(settings.select("run_id"), "run_id", "left_semi")
         state = merge_state(settings, old_state, B.latest_events(mine, settings),
                             savepoints if batch == 0 else None, B.routed_routes(), padded=True)
-        TB.write_table(state, jf.path(f"state/v={batch}"))
+        state_path = TB.write_new(state, jf.attempt_path("state", batch))
         # Records for acks beyond the position, plus those deferred last time.
         acks_new = acks.filter(F.col("sink_ms").isNotNull())
         if pos is not None and pos["sink_ms"] is not None:
             acks_new = acks_new.filter(F.col("sink_ms") > F.lit(pos["sink_ms"]))
         acks_new = acks_new.select(*RECORD_KEY, "sink_ms")
-        if batch > 0 and TB.table_exists(spark, jf.path(f"deferred/v={batch - 1}")):
-            acks_new = acks_new.unionByName(spark.read.parquet(jf.path(f"deferred/v={batch - 1}")))
+        if pos is not None and pos["deferred_path"]:
+            acks_new = acks_new.unionByName(spark.read.parquet(pos["deferred_path"]))
         acks_seen = Observation(f"acks-{batch}")
         acks_new = acks_new.observe(acks_seen, F.max("sink_ms").alias("sink_ms"))
         ledger = spark.read.parquet(jf.path("ledger")).select("scope", "seq", "first_ms")
@@ -176,8 +184,9 @@ class RoutedJob:
                   .repartition(*FS.SCOPE_KEY)
                   .dropDuplicates(["scope", "seq", "run_id", "incarnation"])
                   .join(ledger, FS.SCOPE_KEY, "left"))
-        TB.write_table(scoped.filter(F.col("first_ms").isNull()).select(*RECORD_KEY, "sink_ms"),
-                       jf.path(f"deferred/v={batch}"))
+        deferred_path = TB.write_new(
+            scoped.filter(F.col("first_ms").isNull()).select(*RECORD_KEY, "sink_ms"),
+            jf.attempt_path("deferred", batch))
         latency_ms = F.col("sink_ms") - F.col("first_ms")
         recs = scoped.filter(F.col("first_ms").isNotNull()).select(
             *RECORD_KEY, F.col("publish_topic").alias("topic"), latency_ms.alias("latency_ms"),
@@ -192,7 +201,7 @@ class RoutedJob:
         top_logged = _observed(em_seen, "logged_us", new_em, F.unix_micros("logged_at"))
         sink_pos = _largest(top_sink, pos["sink_ms"] if pos is not None else None)
         logged = _largest(top_logged, pos["logged_us"] if pos is not None else None)
-        jf.commit_position(batch, logged, sink_pos)
+        jf.commit_position(batch, logged, sink_pos, state_path, deferred_path)
         return batch
 
     def records(self) -> DataFrame:
@@ -202,8 +211,7 @@ class RoutedJob:
     def stage_state(self) -> DataFrame:
         """The stage buffers after the last committed run, with a stage column."""
         pos = self.jf.last_position()
-        return (self.spark.read.parquet(self.jf.path(f"state/v={pos['batch']}"))
-                .select(*B.STATE_COLUMNS))
+        return self.spark.read.parquet(pos["state_path"]).select(*B.STATE_COLUMNS)
 
 
 class KeyedJob:
@@ -218,8 +226,8 @@ class KeyedJob:
         pos = jf.last_position()
         batch = 0 if pos is None else pos["batch"] + 1
         resolved = RU.resolve_runs(runs)
-        TB.write_table(resolved.filter((F.col("job") == RU.KEYED) & ~F.col("valid"))
-                       .select("run_id", "job", "reason"), jf.path("quarantine"))
+        TB.append_new(spark, resolved.filter((F.col("job") == RU.KEYED) & ~F.col("valid"))
+                      .select("run_id", "job", "reason"), jf.path("quarantine"), ["run_id"])
         settings = resolved.filter(F.col("valid") & (F.col("job") == RU.KEYED))
         # The stages forward every event and the sink discards it; the rows are
         # counted as they flow into the buffers, so the log is read once.
@@ -227,22 +235,22 @@ class KeyedJob:
         new_em = (_beyond(emissions, pos).join(settings.select("run_id"), "run_id", "left_semi")
                   .observe(em_seen, F.max(F.unix_micros("logged_at")).alias("logged_us"),
                            F.count(F.lit(1)).alias("rows")))
-        old_state = (spark.read.parquet(jf.path(f"state/v={batch - 1}")) if batch > 0 else None)
+        old_state = spark.read.parquet(pos["state_path"]) if pos is not None else None
         state = merge_state(settings, old_state, B.latest_events(new_em, settings),
                             savepoints if batch == 0 else None, B.keyed_routes(), padded=False)
-        TB.write_table(state, jf.path(f"state/v={batch}"))
+        state_path = TB.write_new(state, jf.attempt_path("state", batch))
         forwarded = _observed(em_seen, "rows", new_em, F.lit(1), how="count")
         spark.range(1).select(F.lit(batch).alias("batch"),
                               F.lit(forwarded).cast("bigint").alias("rows_discarded")
                               ).write.mode("append").parquet(jf.path("sink_counts"))
         top_logged = _observed(em_seen, "logged_us", new_em, F.unix_micros("logged_at"))
         logged = _largest(top_logged, pos["logged_us"] if pos is not None else None)
-        jf.commit_position(batch, logged, None)
+        jf.commit_position(batch, logged, None, state_path)
         return batch
 
     def stage_state(self) -> DataFrame:
         pos = self.jf.last_position()
-        return (self.spark.read.parquet(self.jf.path(f"state/v={pos['batch']}"))
+        return (self.spark.read.parquet(pos["state_path"])
                 .select("run_id", "stage", F.col("part").alias("key"), "seq", "payload"))
 
 

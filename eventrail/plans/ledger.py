@@ -47,8 +47,8 @@ def load_ledger(spark: SparkSession, root: str, out: str | None = None) -> DataF
     """
     out = out or scratch_path(spark, "load-ledger")
     clean, bad = LG.parse_dump(RunLogs(spark, root).ledger_dump)
-    TB.write_table(clean, f"{out}/ledger")
-    TB.write_table(bad, f"{out}/quarantine")
+    TB.append_new(spark, clean, f"{out}/ledger", ["ledger", "seq"])
+    TB.append_new(spark, bad, f"{out}/quarantine", ["ledger", "offset_key"])
     return TB.read_back(spark, f"{out}/ledger")
 
 

@@ -17,7 +17,7 @@ def validate_run_configs(spark: SparkSession, root: str, out: str | None = None)
     """
     out = out or scratch_path(spark, "run-configs")
     runs = RunLogs(spark, root).runs
-    TB.write_table(RU.quarantined_runs(runs), f"{out}/quarantine")
+    TB.append_new(spark, RU.quarantined_runs(runs), f"{out}/quarantine", ["run_id"])
     return RU.validate_run_configs(runs)
 
 

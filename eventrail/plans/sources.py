@@ -78,7 +78,7 @@ def smoke_text_job(spark: SparkSession, root: str, out: str | None = None,
     records = texts.join(runs.select("run_id", "topic"), "run_id").select(
         "run_id", C.publish_topic(F.col("topic")).alias("topic"),
         F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"))
-    TB.write_table(records, f"{out}/published")
+    TB.append_new(spark, records, f"{out}/published", ["run_id", "value"])
     published = TB.read_back(spark, f"{out}/published")
     RS.publish(published, f"{out}/records", bootstrap_servers)
     return published
@@ -98,7 +98,7 @@ def kafka_sink(spark: SparkSession, root: str, out: str | None = None,
     records = em.join(smoke, "run_id").select(
         "run_id", "seq", "incarnation", C.publish_topic(F.col("topic")).alias("topic"),
         F.lit(None).cast("binary").alias("key"), F.encode("payload", "UTF-8").alias("value"))
-    TB.write_table(records, f"{out}/published")
+    TB.append_new(spark, records, f"{out}/published", ["run_id", "seq", "incarnation"])
     published = TB.read_back(spark, f"{out}/published")
     RS.publish(published, f"{out}/records", bootstrap_servers)
     return published
@@ -115,8 +115,8 @@ def load_emissions(spark: SparkSession, root: str, out: str | None = None) -> Da
     out = out or scratch_path(spark, "load-emissions")
     t = RunLogs(spark, root)
     clean, bad = LG.validate_emissions(t.emissions, t.runs)
-    TB.write_table(clean, f"{out}/emissions", partition_by=["run_id"])
-    TB.write_table(bad, f"{out}/quarantine")
+    TB.append_new(spark, clean, f"{out}/emissions", E.EMISSION_KEY, partition_by=["run_id"])
+    TB.append_new(spark, bad, f"{out}/quarantine", E.EMISSION_KEY)
     return TB.read_back(spark, f"{out}/emissions", S.EMISSIONS).select(*LG.EMISSION_COLUMNS)
 
 
@@ -125,6 +125,6 @@ def load_sink_acks(spark: SparkSession, root: str, out: str | None = None) -> Da
     out = out or scratch_path(spark, "load-sink-acks")
     t = RunLogs(spark, root)
     clean, bad = LG.validate_acks(t.acks, t.emissions)
-    TB.write_table(clean, f"{out}/acks")
-    TB.write_table(bad, f"{out}/quarantine")
+    TB.append_new(spark, clean, f"{out}/acks", E.EMISSION_KEY)
+    TB.append_new(spark, bad, f"{out}/quarantine", E.EMISSION_KEY)
     return TB.read_back(spark, f"{out}/acks", S.SINK_ACKS).select(*LG.ACK_COLUMNS)

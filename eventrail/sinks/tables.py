@@ -1,12 +1,18 @@
-"""Writing result tables: clean output, quarantines and insert-only merges.
+"""Writing result tables without ever replacing files.
 
-Tables are Parquet folders. A job writes into a folder it owns; reruns
-overwrite (or, for partitioned tables, replace only the partitions they
-produce), so rerunning a job on the same input gives the same table.
+Tables are Parquet folders. Output tables grow by insert-only merges keyed
+by the table's key (:func:`append_new`): a rerun on the same input adds
+nothing, so it gives the same table, and no existing file is rewritten or
+removed. Intermediate tables of a job go to a fresh folder per attempt
+(:func:`fresh_path`, :func:`write_new`) whose path the job records when it
+commits, so a failed attempt leaves files nobody reads instead of files that
+must be deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +29,18 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as the table at ``path``; partitioned tables replace only their partitions."""
-    w = df.write.mode("overwrite")
+def fresh_path(base: str, name: str) -> str:
+    """A folder below ``base`` that no earlier attempt used."""
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new table at ``path``; fails rather than replace anything there."""
+    w = df.write.mode("errorifexists")
     if partition_by:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        w = w.partitionBy(*partition_by)
     w.parquet(path)
+    return path
 
 
 def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -39,7 +51,7 @@ def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def append_new(spark: SparkSession, candidates: DataFrame, path: str,
-               key: list[str]) -> int:
+               key: list[str], partition_by: list[str] | None = None) -> int:
     """Insert-only merge: append the ``candidates`` whose ``key`` the table lacks.
 
     Existing rows are never rewritten, so a key keeps its first write and a
@@ -51,6 +63,12 @@ def append_new(spark: SparkSession, candidates: DataFrame, path: str,
         new = candidates.join(existing, key, "left_anti")
     else:
         new = candidates
-    obs = Observation("appended")
-    new.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
-    return int(obs.get["rows"])
+    obs = Observation(f"appended-{uuid.uuid4().hex[:8]}")
+    w = new.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    try:
+        return int(obs.get["rows"])
+    except Exception:
+        return 0

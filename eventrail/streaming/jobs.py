@@ -262,22 +262,28 @@ class RoutedJobStream:
         spark = self.spark
         ledger = spark.read.parquet(self.first_seen.ledger_path).select("scope", "seq", "first_ms")
         pending = batch.filter(F.col("sink_ms").isNotNull()).select(*E.EMISSION_KEY, "sink_ms")
-        deferred_path = f"{self.folder}/deferred"
-        if TB.table_exists(spark, deferred_path):
-            pending = pending.unionByName(spark.read.parquet(deferred_path))
+        # Acks still waiting for their first-seen time: each attempt writes a
+        # fresh folder and then appends its path; the latest path counts.
+        commits = f"{self.folder}/deferred-commits"
+        if TB.table_exists(spark, commits):
+            last = spark.read.parquet(commits).orderBy(F.col("written_us").desc()).first()
+            pending = pending.unionByName(spark.read.parquet(last["path"]))
         a = (pending.join(self.settings.select("run_id", "ledger", "publish_topic"), "run_id")
              .withColumn("scope", L.scope_of_run(F.col("ledger"), F.col("run_id")))
              .dropDuplicates(E.EMISSION_KEY)
              .join(ledger, FS.SCOPE_KEY, "left"))
-        TB.write_table(a.filter(F.col("first_ms").isNull()).select(*E.EMISSION_KEY, "sink_ms"),
-                       f"{self.folder}/deferred-next")
+        waiting = TB.write_new(a.filter(F.col("first_ms").isNull()).select(*E.EMISSION_KEY, "sink_ms"),
+                               TB.fresh_path(f"{self.folder}/deferred", f"batch{batch_id}"))
         latency_ms = F.col("sink_ms") - F.col("first_ms")
         recs = a.filter(F.col("first_ms").isNotNull()).select(
             *E.EMISSION_KEY, F.col("publish_topic").alias("topic"), latency_ms.alias("latency_ms"),
             R.record_text(F.col("seq"), latency_ms).alias("value"),
             F.lit(batch_id).cast("bigint").alias("batch"))
         TB.append_new(spark, recs, f"{self.folder}/records", E.EMISSION_KEY)
-        TB.write_table(spark.read.parquet(f"{self.folder}/deferred-next"), deferred_path)
+        spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch"),
+                              F.lit(waiting).alias("path"),
+                              F.unix_micros(F.current_timestamp()).alias("written_us")
+                              ).write.mode("append").parquet(commits)
         new = (spark.read.parquet(f"{self.folder}/records").filter(F.col("batch") == batch_id)
                .select("topic", F.lit(None).cast("binary").alias("key"),
                        R.record_bytes(F.col("value")).alias("value")))
