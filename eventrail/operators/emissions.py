@@ -45,12 +45,16 @@ def late_log_report(emissions: DataFrame, late_ms: int = LATE_LOG_MS,
     block-wise over ``logged_at`` (blocks of about a second), so one long run
     is not sorted in a single task.
     """
-    d = E.distinct_emissions(emissions).select(
-        "run_id", "incarnation", "clock_ms",
-        F.unix_micros("logged_at").alias("logged_us"))
+    # Copies share their logged_at, so deduplicating within (run, incarnation,
+    # time block) is exact, and the running maximum reuses that partitioning.
+    d = emissions.select("run_id", "seq", "incarnation", "clock_ms",
+                         F.unix_micros("logged_at").alias("logged_us"))
+    d = d.withColumn("_t", F.shiftright("logged_us", bits))
+    d = (d.repartition("run_id", "incarnation", "_t")
+         .dropDuplicates(["run_id", "incarnation", "_t", "seq"]))
     d = d.withColumn("lag_ms", F.call_function("div", F.col("logged_us"), F.lit(1000)) - F.col("clock_ms"))
     d = O.prefix_agg(d, ["run_id", "incarnation"], "logged_us", "clock_ms", "earlier_max",
-                     how="max", strict=True, bits=bits)
+                     how="max", strict=True, bits=bits, block="_t")
     return d.groupBy("run_id").agg(
         _count("rows"),
         F.count(F.when(F.col("lag_ms") > late_ms, 1)).cast("bigint").alias("late_rows"),

@@ -93,16 +93,18 @@ def holes(points: DataFrame, group_cols: Sequence[str], pos: str = "pos",
 
 def prefix_agg(df: DataFrame, group_cols: Sequence[str], order_col: str, value_col: str,
                out_col: str, how: str = "sum", strict: bool = False,
-               bits: int = DEFAULT_BITS) -> DataFrame:
+               bits: int = DEFAULT_BITS, block: str | None = None) -> DataFrame:
     """``df`` plus ``out_col``: sum or max of ``value_col`` over rows earlier in order.
 
     ``order_col`` must be a long. Rows with an equal order value are all
     included (``strict=False``) or all excluded (``strict=True``). Null when
-    nothing precedes, for ``max``; 0 for ``sum``.
+    nothing precedes, for ``max``; 0 for ``sum``. ``block`` names a column
+    already holding ``order_col >> bits`` (for inputs partitioned by it).
     """
     g = list(group_cols)
     agg = {"sum": F.sum, "max": F.max}[how]
-    d = df.withColumn("_b", _block(F.col(order_col), bits))
+    d = (df.withColumnRenamed(block, "_b") if block
+         else df.withColumn("_b", _block(F.col(order_col), bits)))
     block = Window.partitionBy(*g, "_b")
     w_local = block.orderBy(F.col(order_col)).rangeBetween(
         Window.unboundedPreceding, -1 if strict else 0)

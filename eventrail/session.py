@@ -30,7 +30,9 @@ def build_session(app_name: str = "eventrail", master: str | None = None,
                .config("spark.ui.enabled", "false")
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state."
-                       "RocksDBStateStoreProvider"))
+                       "RocksDBStateStoreProvider")
+               .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
+                       "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
