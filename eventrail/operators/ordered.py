@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BITS = 16
+DEFAULT_LEVELS = 1
+_AGGREGATES = {"sum": F.sum, "max": F.max, "min": F.min}
 BLOCK_COLUMN = "_blk"
 
 
@@ -51,6 +53,7 @@ def next_point(left: DataFrame, right: DataFrame, group_cols: Sequence[str],
     local = u.withColumns({"_local": F.min(right_pos).over(w_local),
                            "_bmin": F.min(right_pos).over(block)})
     blocks = local.groupBy(*g, "_b").agg(F.min("_bmin").alias("_bmin"))
+    # One row per non-empty block: the nearest right point in a later block.
     w_blocks = (Window.partitionBy(*g).orderBy(F.col("_b").desc())
                 .rowsBetween(Window.unboundedPreceding, -1))
     blocks = blocks.withColumn("_after", F.min("_bmin").over(w_blocks)).drop("_bmin")
@@ -93,33 +96,52 @@ def holes(points: DataFrame, group_cols: Sequence[str], pos: str = "pos",
 
 def prefix_agg(df: DataFrame, group_cols: Sequence[str], order_col: str, value_col: str,
                out_col: str, how: str = "sum", strict: bool = False,
-               bits: int = DEFAULT_BITS, block: str | None = None) -> DataFrame:
-    """``df`` plus ``out_col``: sum or max of ``value_col`` over rows earlier in order.
+               bits: int = DEFAULT_BITS, block: str | None = None,
+               levels: int = DEFAULT_LEVELS) -> DataFrame:
+    """``df`` plus ``out_col``: sum, max or min of ``value_col`` over rows earlier in order.
 
     ``order_col`` must be a long. Rows with an equal order value are all
     included (``strict=False``) or all excluded (``strict=True``). Null when
-    nothing precedes, for ``max``; 0 for ``sum``. ``block`` names a column
-    already holding ``order_col >> bits`` (for inputs partitioned by it).
+    nothing precedes, for ``max`` and ``min``; 0 for ``sum``. ``block`` names
+    a column already holding ``order_col >> bits`` (for inputs partitioned by
+    it).
+
+    The per-block totals are combined by a plain window over one row per
+    block; with ``levels=2`` they are combined with this function one level up
+    (blocks of blocks), so the plain window sees one row per
+    ``2 ** (2 * bits)`` values of a group.
     """
     g = list(group_cols)
-    agg = {"sum": F.sum, "max": F.max}[how]
-    d = (df.withColumnRenamed(block, "_b") if block
-         else df.withColumn("_b", _block(F.col(order_col), bits)))
-    block = Window.partitionBy(*g, "_b")
-    w_local = block.orderBy(F.col(order_col)).rangeBetween(
+    agg = _AGGREGATES[how]
+    if levels <= 0:
+        w = (Window.partitionBy(*g).orderBy(F.col(order_col))
+             .rangeBetween(Window.unboundedPreceding, -1 if strict else 0))
+        out = agg(F.col(value_col)).over(w)
+        if how == "sum":
+            out = F.coalesce(out, F.lit(0))
+        return df.withColumn(out_col, out)
+    # Working columns carry the level, so nested calls never clash.
+    b, local, bval, before = (f"_pb{levels}", f"_pl{levels}", f"_pv{levels}", f"_pa{levels}")
+    d = (df.withColumnRenamed(block, b) if block
+         else df.withColumn(b, _block(F.col(order_col), bits)))
+    in_block = Window.partitionBy(*g, b)
+    w_local = in_block.orderBy(F.col(order_col)).rangeBetween(
         Window.unboundedPreceding, -1 if strict else 0)
-    d = d.withColumns({"_local": agg(F.col(value_col)).over(w_local),
-                       "_bval": agg(F.col(value_col)).over(block)})
-    blocks = d.groupBy(*g, "_b").agg(F.max("_bval").alias("_bval"))
-    w_blocks = (Window.partitionBy(*g).orderBy("_b")
-                .rowsBetween(Window.unboundedPreceding, -1))
-    blocks = blocks.withColumn("_before", agg(F.col("_bval")).over(w_blocks)).drop("_bval")
-    d = d.drop("_bval").join(blocks, [*g, "_b"], "left")
+    d = d.withColumns({local: agg(F.col(value_col)).over(w_local),
+                       bval: agg(F.col(value_col)).over(in_block)})
+    # Every row of a block carries the block's total; keep one copy.
+    blocks = d.groupBy(*g, b).agg(F.max(bval).alias(bval))
+    blocks = prefix_agg(blocks, g, b, bval, before, how=how, strict=True,
+                        bits=bits, levels=levels - 1).drop(bval)
+    d = d.drop(bval).join(blocks, [*g, b], "left")
     if how == "sum":
-        val = F.coalesce("_local", F.lit(0)) + F.coalesce("_before", F.lit(0))
+        val = F.coalesce(local, F.lit(0)) + F.coalesce(before, F.lit(0))
+    elif how == "max":
+        val = F.greatest(local, before)
     else:
-        val = F.greatest("_local", "_before")
-    return d.withColumn(out_col, val).drop("_b", "_local", "_before")
+        val = F.least(local, before)
+    d = d.withColumn(out_col, val).drop(local, before)
+    return d.withColumnRenamed(b, block) if block else d.drop(b)
 
 
 def seq_block(seq: Column, bits: int = DEFAULT_BITS) -> Column:
@@ -158,6 +180,7 @@ def ranked_desc(df: DataFrame, group_cols: Sequence[str], seq: str = "seq",
     # The block table comes from the windowed rows, which are already
     # partitioned by block, so it needs no second pass over the input.
     blocks = d.groupBy(*g, "_b").agg(F.max("_bn").alias("_bn"))
+    # One row per non-empty block: rows in higher blocks come first.
     w_blocks = (Window.partitionBy(*g).orderBy(F.col("_b").desc())
                 .rowsBetween(Window.unboundedPreceding, -1))
     blocks = blocks.withColumns({

@@ -161,3 +161,20 @@ def test_buffers_over_many_number_blocks(spark, steps, p, cap):
             for k, s in enumerate(kept):
                 want.append((stage, part, s, cap - n + 1 if (n <= cap and k == n - 1) else 1))
     assert got == sorted(want)
+
+
+@SLOW
+@given(rows=st.lists(st.tuples(st.integers(0, 1), st.integers(-60, 60), st.integers(-5, 5)),
+                     max_size=40),
+       how=st.sampled_from(["sum", "max", "min"]), strict=st.booleans())
+def test_two_level_prefix_equals_the_plain_model(spark, rows, how, strict):
+    df = spark.createDataFrame(rows, "g int, t long, v long")
+    got = {(r.g, r.t): r.s for r in O.prefix_agg(df, ["g"], "t", "v", "s", how=how,
+                                                 strict=strict, bits=2, levels=2).collect()}
+    for g, t, _ in rows:
+        vals = [v for h, u, v in rows if h == g and (u < t if strict else u <= t)]
+        if how == "sum":
+            want = sum(vals)
+        else:
+            want = (max(vals) if how == "max" else min(vals)) if vals else None
+        assert got[(g, t)] == want
