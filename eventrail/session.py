@@ -17,9 +17,16 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "eventrail", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC time, AQE on, no UI."""
+                  shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A session with the settings the jobs assume: UTC time, AQE on, no UI.
+
+    ``checkpoint_dir`` (shared storage on a cluster) must be given here or in
+    the cluster's defaults: Spark does not allow changing it on a running session.
+    """
     builder = SparkSession.builder.appName(app_name)
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
     if master:
         builder = builder.master(master)
     builder = (builder
@@ -43,18 +50,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster the setting is required. A local-mode session without one
     (a single machine, as in tests) gets a fresh temporary folder, recorded
-    in the session so later jobs reuse it.
+    as the context's checkpoint folder so later jobs reuse it.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_KEY} is not set; point it at shared storage "
-                "(for example an HDFS or object-store folder) before running jobs "
-                "that keep state")
-        root = tempfile.mkdtemp(prefix="eventrail-checkpoints-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
+                "(for example an HDFS or object-store folder) when the session is "
+                "built, before running jobs that keep state")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventrail-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
