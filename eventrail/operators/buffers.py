@@ -70,7 +70,7 @@ def stage_buffers(settings: DataFrame, events: DataFrame, saved: DataFrame,
     """
     sc = list(scope)
     cfg = settings.select("run_id", "parallelism", "capacities")
-    events_partitioned = BLOCK_COLUMN in events.columns and not sc
+    events_partitioned = BLOCK_COLUMN in events.columns
     ev = events.join(cfg, "run_id")
     # One pass over the events: each event is emitted once per route, as
     # (route, part, the route's stages, the largest capacity among them).
@@ -208,10 +208,14 @@ def restart_state_history(runs: DataFrame, emissions: DataFrame, savepoints: Dat
                 .join(lowest, "run_id").filter(F.col("incarnation") > F.col("low"))
                 .select("run_id", F.col("incarnation").alias("restart"), "resume_at"))
     before = (em.join(restarts, "run_id")
-              .filter((F.col("incarnation") < F.col("restart")) & (F.col("seq") < F.col("resume_at"))))
+              .filter((F.col("incarnation") < F.col("restart")) & (F.col("seq") < F.col("resume_at")))
+              .join(settings.select("run_id", "parallelism"), "run_id")
+              .withColumn(BLOCK_COLUMN, strided_block(F.col("seq"), F.col("parallelism"))))
+    # Shuffled once by (run, block): the ranking of every restart's events reuses it.
     latest = F.max_by(F.struct("instance", "payload"), F.col("incarnation"))
-    events = (before.groupBy("run_id", "restart", "seq").agg(latest.alias("e"))
-              .select("run_id", "restart", "seq", "e.instance", "e.payload"))
+    events = (before.repartition("run_id", BLOCK_COLUMN)
+              .groupBy("run_id", BLOCK_COLUMN, "restart", "seq").agg(latest.alias("e"))
+              .select("run_id", BLOCK_COLUMN, "restart", "seq", "e.instance", "e.payload"))
     saved = distinct_saved(savepoints).join(restarts.select("run_id", "restart"), "run_id")
     events = events.withColumn("incarnation", F.lit(None).cast("int"))
     out = stage_buffers(settings, events, saved, routed_routes(), padded=True, scope=["restart"])
