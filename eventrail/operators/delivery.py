@@ -124,6 +124,23 @@ def latency_by_incarnation(latencies: DataFrame) -> DataFrame:
                                         "p99_ms", "max_ms")
 
 
+def partition_latency_skew(latencies: DataFrame) -> DataFrame:
+    """Per routed run and output partition: acks, their share of the run, p50, p99 and max latency.
+
+    A slow or overloaded topic partition shows as a higher tail or a larger
+    share than its siblings.
+    """
+    lat = timed_latencies(latencies, RU.ROUTED)
+    keys = ["run_id", "kafka_partition"]
+    basic = lat.groupBy(*keys).agg(_count("acks"), F.max("latency_ms").alias("max_ms"))
+    totals = basic.groupBy("run_id").agg(F.sum("acks").alias("_run_acks"))
+    pct = nearest_rank(lat, keys, "latency_ms", {"p50_ms": 50, "p99_ms": 99})
+    return (basic.join(totals, "run_id").join(pct, keys)
+            .select("run_id", "kafka_partition", "acks",
+                    (F.col("acks") / F.col("_run_acks")).cast("double").alias("share"),
+                    "p50_ms", "p99_ms", "max_ms"))
+
+
 def latency_quantiles_approx(latencies: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per routed run: approximate p50, p90, p99 with rank error about 1 / accuracy."""
     lat = timed_latencies(latencies, RU.ROUTED)

@@ -63,6 +63,11 @@ def latency_by_incarnation(spark: SparkSession, root: str) -> DataFrame:
     return D.latency_by_incarnation(_latencies(RunLogs(spark, root)))
 
 
+def partition_latency_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Latency and load per routed run and output topic partition."""
+    return D.partition_latency_skew(_latencies(RunLogs(spark, root)))
+
+
 def latency_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate latency percentiles per routed run, for very large runs."""
     return D.latency_quantiles_approx(_latencies(RunLogs(spark, root)))
