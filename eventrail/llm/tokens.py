@@ -11,10 +11,11 @@ from functools import lru_cache
 # start, so a text can be cut before any space that a visible character
 # follows. The characters are listed, as libraries differ on white space.
 _BEFORE_SPACE = re.compile(r" (?=[!-~À-ɏ])")
-# Inside such a piece, letters end a token where one of these marks follows.
-_AFTER_LETTERS = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,!?;:|$%&*#\n])")
+# Marks after a word that are encoded apart from it.
+_MARKS = ".,!?;:$%&*#"
 
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 1_000_000
+ENCODED_TOGETHER = 500
 
 
 class CachedEncoder:
@@ -30,40 +31,62 @@ class CachedEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._pieces: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
-
-    def _learn(self, missing: set[str]) -> None:
-        if len(self._pieces) + len(missing) > CACHE_ENTRIES:
-            self._pieces = {}
-        if len(self._words) > CACHE_ENTRIES:
-            self._words = {}
-        parts = {piece: _AFTER_LETTERS.split(piece) for piece in missing}
-        new = list(set().union(*parts.values()) - self._words.keys())
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self._words.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, encoded))
-        for piece, words in parts.items():
-            self._pieces[piece] = b"".join([self._words[w] for w in words])
+        self._first: dict[str, bytes] = {}  # what texts begin with, up to a space
+        self._after_space: dict[str, bytes] = {}  # other pieces, without the space before them
+
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _encode_words(self, words: list[str]) -> None:
+        """Learn words of letters only; after a space, each is encoded by itself."""
+        import numpy as np
+
+        groups = [words[k:k + ENCODED_TOGETHER] for k in range(0, len(words), ENCODED_TOGETHER)]
+        together = self._tokenizer.encode_batch([" " + " ".join(g) for g in groups],
+                                                add_special_tokens=False)
+        for group, encoding in zip(groups, together):
+            ids = array("I", encoding.ids).tobytes()
+            of_word = np.array(encoding.word_ids, dtype=np.int64)
+            ends = (4 * np.searchsorted(of_word, np.arange(len(group) + 1))).tolist()
+            self._after_space.update(
+                zip(group, [ids[a:b] for a, b in zip(ends, ends[1:])]))
+
+    def _learn(self, pieces: set[str]) -> None:
+        known = self._after_space
+        stems = {x: stem for x in pieces if (stem := x.rstrip(_MARKS)).isalpha()}
+        self._encode_words([s for s in set(stems.values()) if s not in known])
+        marks = list({x[len(s):] for x, s in stems.items()})
+        after = dict(zip(marks, self._encode_each(marks)))
+        known.update([(x, known[s] + after[x[len(s):]]) for x, s in stems.items()])
+        others = [x for x in pieces if x not in stems]
+        known.update(zip(others, self._encode_each([" " + x for x in others])))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``; none for null or empty text."""
         if not text:
             return b""
-        first, *rest = _BEFORE_SPACE.split(text)
-        pieces = [first, *[" " + x for x in rest]]
+        known = self._after_space
+        first, *rest = text.split(" ")
         try:
-            return b"".join([self._pieces[x] for x in pieces])
-        except KeyError:
+            return self._first[first] + b"".join([known[x] for x in rest])
+        except KeyError:  # a new word, or white space that belongs together
             pass
-        out = []
-        for k in range(0, len(pieces), CACHE_ENTRIES // 2):
-            block = pieces[k:k + CACHE_ENTRIES // 2]
-            missing = set(block) - self._pieces.keys()
-            self._learn(missing)
-            missing = set(block) - self._pieces.keys()
+        first, *rest = _BEFORE_SPACE.split(text)
+        if len(self._first) > CACHE_ENTRIES // 4:
+            self._first.clear()
+        if first not in self._first:
+            self._first[first], = self._encode_each([first])
+        out = [self._first[first]]
+        for k in range(0, len(rest), CACHE_ENTRIES // 4):
+            block = rest[k:k + CACHE_ENTRIES // 4]
+            missing = {x for x in block if x not in known}
+            if len(known) + 2 * len(missing) > CACHE_ENTRIES:
+                known.clear()
+                missing = set(block)
             if missing:
                 self._learn(missing)
-            out.append(b"".join([self._pieces[x] for x in block]))
+            out += [known[x] for x in block]
         return b"".join(out)
 
 
