@@ -54,4 +54,11 @@ LABELLED_PAGES = [
      ("<p><a href='/map'>Map</a></p></article>", True),
      (f"<section id='comments'><p>{WORDS * 3}</p></section>", False),
      (f"<footer><p>{WORDS}</p></footer>", False)],
+    [("<article><p>Closed today</p></article>", True)],
+    [("<nav><a href='/'>Home</a></nav>", False),
+     ("<article><h1>Note</h1></article>", True),
+     ("<footer>Example Press</footer>", False)],
+    [("<main><p><a href='/new'>We have moved</a></p></main>", True)],
+    [("<div>Loading</div>", False)],
+    [("<nav><a href='/'>Home</a></nav>", False)],
 ]
