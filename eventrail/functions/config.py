@@ -18,13 +18,14 @@ ENTRIES_PER_UNIT = 1024
 
 # A decimal number as the ratio list may hold it: optional sign, digits with
 # an optional fraction (or a bare fraction).
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Rejection reasons, in the order the checks run.
 NEGATIVE_STATESIZE = "negative statesize"
 FEWER_THAN_FIVE = "fewer than five ratios"
 NOT_A_NUMBER = "ratio not a number"
 NEGATIVE_STAGE = "negative stage size"
+STAGE_TOO_LARGE = "stage size too large"
 
 
 def resolved_topic(topic: Column, job: Column) -> Column:
@@ -54,7 +55,7 @@ def stage_units(items: Column, statesize: Column) -> Column:
         item = F.try_element_at(items, F.lit(i))
         ratio = F.when(item.rlike(DECIMAL_NUMBER), item.try_cast("double"))
         return F.when(ratio.isNotNull(),
-                      (ratio / F.lit(100.0) * statesize.cast("double")).cast("bigint"))
+                      (ratio / F.lit(100.0) * statesize.cast("double")).try_cast("bigint"))
     return F.array(*[units(i) for i in range(1, STAGES + 1)])
 
 
@@ -66,9 +67,10 @@ def rejection_reason(statesize: Column, items: Column, units: Column) -> Column:
     return (F.when(statesize < 0, F.lit(NEGATIVE_STATESIZE))
             .when(F.size(items) < STAGES, F.lit(FEWER_THAN_FIVE))
             .when(non_number, F.lit(NOT_A_NUMBER))
-            .when(negative, F.lit(NEGATIVE_STAGE)))
+            .when(negative, F.lit(NEGATIVE_STAGE))
+            .when(F.exists(capacities(units), lambda c: c.isNull()), F.lit(STAGE_TOO_LARGE)))
 
 
 def capacities(units: Column) -> Column:
-    """Entries per stage: units times 1,024."""
-    return F.transform(units, lambda u: u * F.lit(ENTRIES_PER_UNIT))
+    """Entries per stage: units times 1,024; null beyond 64 bits."""
+    return F.transform(units, lambda u: F.try_multiply(u, F.lit(ENTRIES_PER_UNIT)))

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CANONICAL_KEY = r"^(0|[1-9][0-9]{0,18})$"
-CANONICAL_VALUE = r"^[0-9]{1,19}$"
+CANONICAL_KEY = r"^(0|[1-9][0-9]{0,18})\z"
+CANONICAL_VALUE = r"^[0-9]{1,19}\z"
 
 
 def parsed_key(offset_key: Column) -> Column:

@@ -17,7 +17,7 @@ LATENCY_DIVISOR = 1_000_000
 
 # A well-formed record value: optional minus and digits, one comma, then a
 # number with optional minus, digits, a dot, digits and an optional exponent.
-RECORD_VALUE = r"^(-?[0-9]+),(-?[0-9]+\.[0-9]+(E-?[0-9]+)?)$"
+RECORD_VALUE = r"^(-?[0-9]+),(-?[0-9]+\.[0-9]+(E-?[0-9]+)?)\z"
 
 
 def scaled_latency(latency_ms: Column) -> Column:
@@ -39,5 +39,5 @@ def record_bytes(text: Column) -> Column:
 
 
 def latency_ms_from_scaled(latency: Column) -> Column:
-    """Back from the job's unit to whole milliseconds, rounding half away from zero."""
-    return F.round(latency * F.lit(float(LATENCY_DIVISOR)), 0).cast("bigint")
+    """Back from the job's unit to whole milliseconds, rounding half away from zero; null beyond 64 bits."""
+    return F.round(latency * F.lit(float(LATENCY_DIVISOR)), 0).try_cast("bigint")

@@ -7,13 +7,15 @@ fresh folder under the session's ``spark.checkpoint.dir``):
 ``state/``      one folder per attempt: the stage buffers (kept entries with their tie-break)
 ``records/``    insert-only output records keyed by (run_id, seq, incarnation), by batch
 ``deferred/``   one folder per attempt: acks whose first-seen time was not yet known
+``runs/``       one folder per attempt: the runs whose logs and savepoints are in the state
 ``position/``   per committed run: the last logged_at and sink_ms processed, and the
-                state and deferred folders that run wrote
+                state, deferred and runs folders that run wrote
 ``quarantine/`` insert-only: runs rejected by validation, with the reason
 
-Each run reads only log rows beyond the saved position, merges them into the
-ledger and the buffers, writes the new records and publishes them, and
-appends the position last. Nothing is ever rewritten or removed: merges are
+Each run is given the whole logs. It takes the emissions stored since the saved
+position, and all those of runs it has not seen before, merges them into the
+ledger and the buffers, writes the records of acks that have none yet,
+publishes them, and appends the position last. Nothing is ever rewritten or removed: merges are
 insert-only and each attempt writes fresh folders, which only count once a
 position row names them. A run that dies is simply run again and neither
 loses nor repeats a record.
@@ -57,23 +59,51 @@ class JobFolder:
         return pos.orderBy(F.col("batch").desc()).first()
 
     def commit_position(self, batch: int, logged_us, sink_ms, state_path: str,
-                        deferred_path: str | None = None) -> None:
+                        deferred_path: str | None = None, runs_path: str | None = None) -> None:
         row = self.spark.range(1).select(
             F.lit(batch).cast("int").alias("batch"),
             F.lit(logged_us).cast("bigint").alias("logged_us"),
             F.lit(sink_ms).cast("bigint").alias("sink_ms"),
             F.lit(state_path).cast("string").alias("state_path"),
-            F.lit(deferred_path).cast("string").alias("deferred_path"))
+            F.lit(deferred_path).cast("string").alias("deferred_path"),
+            F.lit(runs_path).cast("string").alias("runs_path"))
         row.write.mode("append").parquet(self.path("position"))
 
     def attempt_path(self, name: str, batch: int) -> str:
         return TB.fresh_path(self.path(name), f"run{batch}")
 
 
-def _beyond(emissions: DataFrame, pos) -> DataFrame:
+def _unseen_runs(spark: SparkSession, runs: DataFrame, pos) -> DataFrame:
+    """run_id of the runs that no committed run of the job has read."""
+    ids = runs.select("run_id").distinct()
+    return ids if pos is None else ids.join(spark.read.parquet(pos["runs_path"]), "run_id",
+                                            "left_anti")
+
+
+def _moved_runs(emissions: DataFrame, pos) -> DataFrame:
+    """run_id of runs in which a number came back from another instance since ``pos``."""
+    at = F.timestamp_micros(F.lit(pos["logged_us"]))
+    since = emissions.filter(F.col("logged_at") >= at).select(
+        "run_id", "seq", F.col("instance").alias("now"))
+    before = emissions.filter(F.col("logged_at") <= at).select("run_id", "seq", "instance")
+    return (before.join(since, ["run_id", "seq"]).filter(F.col("instance") != F.col("now"))
+            .select("run_id").distinct())
+
+
+def _increment(emissions: DataFrame, pos, whole: DataFrame) -> DataFrame:
+    """Rows stored since ``pos``, and every row of the runs in ``whole``.
+
+    Rows that share the position's last microsecond are read again, as some
+    of them may have been stored later; merges drop those already held.
+    """
     if pos is None or pos["logged_us"] is None:
         return emissions
-    return emissions.filter(F.unix_micros("logged_at") > F.lit(pos["logged_us"]))
+    at = F.timestamp_micros(F.lit(pos["logged_us"]))
+    since = emissions.filter(F.col("logged_at") >= at)
+    if whole.isEmpty():
+        return since
+    earlier = emissions.filter(F.col("logged_at") < at)
+    return since.unionByName(earlier.join(whole, "run_id", "left_semi"))
 
 
 def _observed(obs: Observation, name: str, df: DataFrame, column, how: str = "max"):
@@ -111,7 +141,7 @@ def merge_ledger(spark: SparkSession, path: str, runs: DataFrame, emissions: Dat
 
 def merge_state(settings: DataFrame, old_state: DataFrame | None, new_events: DataFrame,
                 savepoints: DataFrame | None, routes, padded: bool) -> DataFrame:
-    """Buffers after adding ``new_events`` to ``old_state`` (and, on a first run, savepoints).
+    """Buffers after adding ``new_events`` and ``savepoints`` to ``old_state``.
 
     A number already held with a higher (or equal) incarnation keeps its entry;
     a newer incarnation replaces the held entry.
@@ -143,14 +173,16 @@ class RoutedJob:
     """The main job over run logs: first-seen stamping, five buffered stages, latency records."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None,
-                 bootstrap_servers: str | None = None):
+                 bootstrap_servers: str | None = None,
+                 producer_options: dict[str, str] | None = None):
         self.spark = spark
         self.jf = JobFolder(spark, folder or scratch_path(spark, "routed-job"))
         self.bootstrap_servers = bootstrap_servers
+        self.producer_options = producer_options
 
     def run(self, runs: DataFrame, emissions: DataFrame, acks: DataFrame, dump: DataFrame,
             savepoints: DataFrame) -> int:
-        """Process the log rows beyond the saved position; returns this run's batch number."""
+        """Process what the whole logs have beyond earlier runs; returns this run's batch number."""
         spark, jf = self.spark, self.jf
         pos = jf.last_position()
         batch = 0 if pos is None else pos["batch"] + 1
@@ -160,22 +192,25 @@ class RoutedJob:
         settings = resolved.filter(F.col("valid") & (F.col("job") == RU.ROUTED))
         # The new position is observed while the rows are processed, not rescanned.
         em_seen = Observation(f"emissions-{batch}")
-        new_em = _beyond(emissions, pos).observe(
+        runs_path = TB.write_new(runs.select("run_id").distinct(), jf.attempt_path("runs", batch))
+        unseen = _unseen_runs(spark, runs, pos)
+        new_em = _increment(emissions, pos, unseen).observe(
             em_seen, F.max(F.unix_micros("logged_at")).alias("logged_us"))
         merge_ledger(spark, jf.path("ledger"), runs, new_em, dump)
         # Stage buffers.
         old_state = spark.read.parquet(pos["state_path"]) if pos is not None else None
         mine = new_em.join(settings.select("run_id"), "run_id", "left_semi")
         state = merge_state(settings, old_state, B.latest_events(mine, settings),
-                            savepoints if batch == 0 else None, B.routed_routes(), padded=True)
+                            savepoints.join(unseen, "run_id", "left_semi"), B.routed_routes(),
+                            padded=True)
         state_path = TB.write_new(state, jf.attempt_path("state", batch))
-        # Records for acks beyond the position, plus those deferred last time.
-        acks_new = acks.filter(F.col("sink_ms").isNotNull())
-        if pos is not None and pos["sink_ms"] is not None:
-            acks_new = acks_new.filter(F.col("sink_ms") > F.lit(pos["sink_ms"]))
-        acks_new = acks_new.select(*RECORD_KEY, "sink_ms")
+        # Acks without a record yet, in whatever order they arrived, and those deferred last time.
+        acks_new = acks.filter(F.col("sink_ms").isNotNull()).select(*RECORD_KEY, "sink_ms")
         if pos is not None and pos["deferred_path"]:
             acks_new = acks_new.unionByName(spark.read.parquet(pos["deferred_path"]))
+        if TB.table_exists(spark, jf.path("records")):
+            recorded = spark.read.parquet(jf.path("records")).select(*RECORD_KEY)
+            acks_new = acks_new.join(recorded, RECORD_KEY, "left_anti")
         acks_seen = Observation(f"acks-{batch}")
         acks_new = acks_new.observe(acks_seen, F.max("sink_ms").alias("sink_ms"))
         ledger = spark.read.parquet(jf.path("ledger")).select("scope", "seq", "first_ms")
@@ -196,12 +231,12 @@ class RoutedJob:
         published = (spark.read.parquet(jf.path("records")).filter(F.col("batch") == batch)
                      .select("topic", F.lit(None).cast("binary").alias("key"),
                              R.record_bytes(F.col("value")).alias("value")))
-        RS.publish(published, jf.path("published"), self.bootstrap_servers)
+        RS.publish(published, jf.path("published"), self.bootstrap_servers, self.producer_options)
         top_sink = _observed(acks_seen, "sink_ms", acks_new, F.col("sink_ms"))
         top_logged = _observed(em_seen, "logged_us", new_em, F.unix_micros("logged_at"))
         sink_pos = _largest(top_sink, pos["sink_ms"] if pos is not None else None)
         logged = _largest(top_logged, pos["logged_us"] if pos is not None else None)
-        jf.commit_position(batch, logged, sink_pos, state_path, deferred_path)
+        jf.commit_position(batch, logged, sink_pos, state_path, deferred_path, runs_path)
         return batch
 
     def records(self) -> DataFrame:
@@ -232,12 +267,23 @@ class KeyedJob:
         # The stages forward every event and the sink discards it; the rows are
         # counted as they flow into the buffers, so the log is read once.
         em_seen = Observation(f"keyed-emissions-{batch}")
-        new_em = (_beyond(emissions, pos).join(settings.select("run_id"), "run_id", "left_semi")
+        runs_path = TB.write_new(runs.select("run_id").distinct(), jf.attempt_path("runs", batch))
+        rebuilt = _unseen_runs(spark, runs, pos)
+        old_state = None
+        if pos is not None:
+            # A number that moved to another key leaves a gap in its old buffer, which only
+            # the log can fill: the buffers of such runs are built anew.
+            if pos["logged_us"] is not None:
+                rebuilt = rebuilt.union(_moved_runs(emissions, pos)).distinct()
+            rebuilt = spark.read.parquet(TB.write_new(rebuilt, jf.attempt_path("rebuilt", batch)))
+            old_state = spark.read.parquet(pos["state_path"]).join(rebuilt, "run_id", "left_anti")
+        new_em = (_increment(emissions, pos, rebuilt)
+                  .join(settings.select("run_id"), "run_id", "left_semi")
                   .observe(em_seen, F.max(F.unix_micros("logged_at")).alias("logged_us"),
                            F.count(F.lit(1)).alias("rows")))
-        old_state = spark.read.parquet(pos["state_path"]) if pos is not None else None
         state = merge_state(settings, old_state, B.latest_events(new_em, settings),
-                            savepoints if batch == 0 else None, B.keyed_routes(), padded=False)
+                            savepoints.join(rebuilt, "run_id", "left_semi"), B.keyed_routes(),
+                            padded=False)
         state_path = TB.write_new(state, jf.attempt_path("state", batch))
         forwarded = _observed(em_seen, "rows", new_em, F.lit(1), how="count")
         spark.range(1).select(F.lit(batch).alias("batch"),
@@ -245,7 +291,7 @@ class KeyedJob:
                               ).write.mode("append").parquet(jf.path("sink_counts"))
         top_logged = _observed(em_seen, "logged_us", new_em, F.unix_micros("logged_at"))
         logged = _largest(top_logged, pos["logged_us"] if pos is not None else None)
-        jf.commit_position(batch, logged, None, state_path)
+        jf.commit_position(batch, logged, None, state_path, runs_path=runs_path)
         return batch
 
     def stage_state(self) -> DataFrame:
@@ -255,10 +301,11 @@ class KeyedJob:
 
 
 def routed_job(spark: SparkSession, root: str, folder: str | None = None,
-               bootstrap_servers: str | None = None) -> DataFrame:
+               bootstrap_servers: str | None = None,
+               producer_options: dict[str, str] | None = None) -> DataFrame:
     """Run the main job over the logs of ``root`` and return its records."""
     t = RunLogs(spark, root)
-    job = RoutedJob(spark, folder, bootstrap_servers)
+    job = RoutedJob(spark, folder, bootstrap_servers, producer_options)
     job.run(t.runs, t.emissions, t.acks, t.ledger_dump, t.savepoints)
     return job.records()
 

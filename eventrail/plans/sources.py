@@ -66,7 +66,8 @@ def bounded_text_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def smoke_text_job(spark: SparkSession, root: str, out: str | None = None,
-                   bootstrap_servers: str | None = None) -> DataFrame:
+                   bootstrap_servers: str | None = None,
+               producer_options: dict[str, str] | None = None) -> DataFrame:
     """Publish the ten strings 0-9 of each smoke run to its topic and finish.
 
     Without a reachable broker the records go to ``<out>/records`` in the
@@ -80,12 +81,13 @@ def smoke_text_job(spark: SparkSession, root: str, out: str | None = None,
         F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"))
     TB.append_new(spark, records, f"{out}/published", ["run_id", "value"])
     published = TB.read_back(spark, f"{out}/published")
-    RS.publish(published, f"{out}/records", bootstrap_servers)
+    RS.publish(published, f"{out}/records", bootstrap_servers, producer_options)
     return published
 
 
 def kafka_sink(spark: SparkSession, root: str, out: str | None = None,
-               bootstrap_servers: str | None = None) -> DataFrame:
+               bootstrap_servers: str | None = None,
+               producer_options: dict[str, str] | None = None) -> DataFrame:
     """Publish the smoke runs' events as unkeyed records to each run's topic.
 
     Returns the records as published (with their emission's run, seq and
@@ -100,7 +102,7 @@ def kafka_sink(spark: SparkSession, root: str, out: str | None = None,
         F.lit(None).cast("binary").alias("key"), F.encode("payload", "UTF-8").alias("value"))
     TB.append_new(spark, records, f"{out}/published", ["run_id", "seq", "incarnation"])
     published = TB.read_back(spark, f"{out}/published")
-    RS.publish(published, f"{out}/records", bootstrap_servers)
+    RS.publish(published, f"{out}/records", bootstrap_servers, producer_options)
     return published
 
 

@@ -10,22 +10,30 @@ published.
 
 from __future__ import annotations
 
+import warnings
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 KAFKA_FRAME = ["topic", "key", "value"]
 
 
-def kafka_available(spark: SparkSession) -> bool:
-    """True when Spark's Kafka data source can be loaded in this session."""
-    jvm = spark.sparkContext._jvm
+def class_available(spark: SparkSession, name: str) -> bool:
+    """True when the session can load a class, also from jars added by ``spark.jars``."""
+    loader = spark.sparkContext._jvm.java.lang.Thread.currentThread().getContextClassLoader()
     try:
-        jvm.java.lang.Class.forName("org.apache.spark.sql.kafka010.KafkaSourceProvider")
+        loader.loadClass(name)
         return True
-    except Exception:
+    except Py4JJavaError:
         return False
 
 
+def kafka_available(spark: SparkSession) -> bool:
+    """True when Spark's Kafka data source can be loaded in this session."""
+    return class_available(spark, "org.apache.spark.sql.kafka010.KafkaSourceProvider")
+
+
 def kafka_frame(df: DataFrame) -> DataFrame:
     return df.select(F.col("topic").cast("string"), F.col("key").cast("binary"),
                      F.col("value").cast("binary"))
@@ -46,6 +54,9 @@ def publish(df: DataFrame, folder: str, bootstrap_servers: str | None = None,
             w = w.option(f"kafka.{k}", v)
         w.save()
         return "kafka"
+    if bootstrap_servers:
+        warnings.warn(f"Spark's Kafka connector is missing: records for {bootstrap_servers} "
+                      f"went to {folder}", stacklevel=2)
     frame.write.mode("append").partitionBy("topic").parquet(folder)
     return folder
 

@@ -72,6 +72,70 @@ def test_keyed_job_in_two_runs_equals_one(spark, logs):
         B.keyed_stage_state(t.runs, t.emissions, t.savepoints), cols)
 
 
+def test_late_acks_tied_rows_and_later_runs_are_not_lost(spark, logs):
+    t = logs
+    restored = t.runs.filter(F.col("start_offset").isNotNull() & F.col("ledger").isNull()
+                             ).select("run_id")
+    later = t.runs.join(restored, "run_id", "left_semi")
+    # The first load lacks restored runs, the acks of odd runs, and half of the rows that
+    # share the load's last microsecond.
+    cut = PB.log_midpoint(t.emissions)
+    em = t.emissions.withColumn("logged_at", F.when(
+        F.unix_micros("logged_at").between(cut - 10**9, cut), F.timestamp_micros(F.lit(cut)))
+        .otherwise(F.col("logged_at")))
+    first = em.filter((F.unix_micros("logged_at") < cut)
+                      | ((F.unix_micros("logged_at") == cut) & (F.col("seq") % 2 == 0)))
+    for job, whole, args in ((J.RoutedJob, J.RoutedJob, True), (J.KeyedJob, J.KeyedJob, False)):
+        twice = job(spark, tempfile.mkdtemp(prefix="late-"))
+        once = whole(spark, tempfile.mkdtemp(prefix="whole-"))
+        extra = (t.acks.filter("run_id % 2 = 0"), t.ledger_dump) if args else ()
+        twice.run(t.runs.join(restored, "run_id", "left_anti"), first, *extra, t.savepoints)
+        extra = (t.acks, t.ledger_dump) if args else ()
+        twice.run(t.runs, em, *extra, t.savepoints)
+        once.run(t.runs, em, *extra, t.savepoints)
+        assert later.count() and _rows(twice.stage_state(), twice.stage_state().columns) == _rows(
+            once.stage_state(), once.stage_state().columns)
+        if args:
+            assert _rows(twice.records(), J.RECORD_KEY) == _rows(once.records(), J.RECORD_KEY)
+
+
+def test_keyed_buffer_refills_when_a_number_moves(spark, logs):
+    # Two entries per key: when number 3 moves to key 1, key 0 must get number 1 back.
+    one = logs.runs.filter("job = 'keyed'").limit(1)
+    runs = one.withColumns({"run_id": F.lit(1).cast("long"), "statesize": F.lit(5).cast("long"),
+                            "stateratio": F.lit("20,20,20,20,20"),
+                            "start_offset": F.lit(None).cast("long")})
+    rows = [(1, s, 0, 0, f"p{s}", s, s) for s in range(1_030)] + [(1, 1_029, 1, 1, "again", 2_000, 2_000)]
+    em = spark.createDataFrame(rows, "run_id long, seq long, incarnation int, instance int, "
+                                     "payload string, clock_ms long, at long"
+                               ).withColumn("logged_at", F.timestamp_millis("at")).drop("at")
+    none = logs.savepoints.limit(0)
+    twice, once = (J.KeyedJob(spark, tempfile.mkdtemp(prefix="moved-")) for _ in range(2))
+    twice.run(runs, em.filter("incarnation = 0"), none)
+    twice.run(runs, em, none)
+    once.run(runs, em, none)
+    got = _rows(twice.stage_state(), ["stage", "key", "seq"])
+    assert got == _rows(once.stage_state(), ["stage", "key", "seq"])
+    assert [r[2] for r in got if r[:2] == (1, 0)] == list(range(5, 1_029))
+
+
+def test_settings_and_keys_are_parsed_strictly(spark):
+    from eventrail.functions import config as C
+    from eventrail.functions import ledger as L
+    from eventrail.sinks.record_sinks import class_available
+    rows = [("12\n",), ("12",), ("20,20,20,20,20\n",), ("99999999999999999999,1,1,1,1",)]
+    text = F.col("x")
+    items = C.ratio_items(text)
+    size = F.lit(10).cast("long")
+    got = spark.createDataFrame(rows, "x string").select(
+        L.parsed_key(text).alias("key"),
+        C.rejection_reason(size, items, C.stage_units(items, size)).alias("reason")).collect()
+    assert [r.key for r in got] == [None, 12, None, None]
+    assert [r.reason for r in got[2:]] == [C.NOT_A_NUMBER, C.STAGE_TOO_LARGE]
+    assert class_available(spark, "org.apache.spark.sql.SparkSession")
+    assert not class_available(spark, "org.example.Missing")
+
+
 def test_ledger_upsert_is_insert_only_and_idempotent(spark, sf001):
     path = tempfile.mkdtemp(prefix="ledger-") + "/ledger"
     first = _rows(PL.ledger_upsert(spark, sf001, path), ["ledger", "seq", "first_ms", "source"])
@@ -91,7 +155,8 @@ def test_load_emissions_rerun_gives_the_same_table(spark, odd):
 
 def test_decode_quarantines_each_malformed_value(spark):
     # Made-up record values for the test: one good, the rest malformed.
-    values = [b"7,2.5E-4", b"", b"\xff\xfe", b"7;0.5", b"7,", b"7", b"99999999999999999999,1.0"]
+    values = [b"7,2.5E-4", b"", b"\xff\xfe", b"7;0.5", b"7,", b"7", b"99999999999999999999,1.0",
+              b"7,2.5E-4\n", b"7,1.0E300"]
     df = spark.createDataFrame(
         [("t", 0, i, v) for i, v in enumerate(values)],
         "topic string, kafka_partition int, kafka_offset long, value binary"
@@ -100,7 +165,8 @@ def test_decode_quarantines_each_malformed_value(spark):
     assert [(r.seq, r.latency_ms) for r in good.collect()] == [(7, 250)]
     reasons = {r.kafka_offset: r.reason for r in bad.collect()}
     assert reasons == {1: TP.EMPTY, 2: TP.NOT_UTF8, 3: TP.BAD_FORMAT, 4: TP.BAD_FORMAT,
-                       5: TP.BAD_FORMAT, 6: TP.SEQ_RANGE}
+                       5: TP.BAD_FORMAT, 6: TP.SEQ_RANGE,
+                       7: TP.BAD_FORMAT, 8: TP.LATENCY_RANGE}
 
 
 def test_routes_place_rows_in_their_partition(spark, sf001):
