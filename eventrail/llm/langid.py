@@ -23,6 +23,7 @@ WIDTHS = (2, 3, 4)
 FILTERS = 16  # of each width
 EMBEDDING = 8
 SAMPLES_PER_LANGUAGE = 1_200
+SAMPLED_PARTS = 64  # of each language, ranked apart first
 EPOCHS = 8
 BATCH = 128  # windows computed at once
 
@@ -183,11 +184,17 @@ def training_sample(labelled: DataFrame, per_language: int = SAMPLES_PER_LANGUAG
     """
     spread = F.xxhash64("doc_id", "text")
     start = F.pmod(spread, F.greatest(F.length("text") - WINDOW_BYTES // 2, F.lit(1))) + 1
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
-    return (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-            .select("lang", F.substring("text", start, F.lit(WINDOW_BYTES)).alias("text"),
-                    F.xxhash64(F.lit("sample"), spread).alias("order"))
-            .withColumn("rank", rank).where(F.col("rank") <= per_language)
+
+    def first(rows: DataFrame, *group: str | Column) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("order", "text"))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= per_language)
+
+    snippets = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+                .select("lang", F.substring("text", start, F.lit(WINDOW_BYTES)).alias("text"),
+                        F.xxhash64(F.lit("sample"), spread).alias("order")))
+    # The first of a language are among the first of its parts, so that no task ranks all of it.
+    part = F.pmod(F.xxhash64("order"), F.lit(SAMPLED_PARTS))
+    return (first(first(snippets, "lang", part), "lang")
             .orderBy("lang", "rank").select("text", "lang"))
 
 

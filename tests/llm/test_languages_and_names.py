@@ -18,6 +18,15 @@ def test_held_out_accuracy(spark):
     assert sum(r.lang_pred == truth[r.doc_id] for r in held) / len(held) > 0.95
 
 
+def test_sample_takes_the_first_of_each_language_by_hash(spark):
+    rows = [(i, f"text number {i}", "en" if i % 9 else "fr", "s", 0, *"xxxxx") for i in range(900)]
+    frame = documents(spark, rows)
+    everything = [(r.lang, r.text) for r in langid.training_sample(frame, 900).collect()]
+    some = [(r.lang, r.text) for r in langid.training_sample(frame, 40).collect()]
+    assert len(everything) == 900
+    assert some == everything[:40] + [x for x in everything if x[0] == "fr"][:40]
+
+
 def test_languages_of_odd_rows(spark):
     network = langid.train([b"the house and the river " * 9, "où est la forêt déjà ".encode() * 9] * 40,
                            ["en", "fr"] * 40)
