@@ -8,11 +8,13 @@ from array import array
 from functools import lru_cache
 
 # The byte-level split pattern never puts a space anywhere but at a token's
-# start, so a text can be cut before any space that a visible character
-# follows. The characters are listed, as libraries differ on white space.
-_BEFORE_SPACE = re.compile(r" (?=[!-~À-ɏ])")
+# start, and a line's end before a visible character is a token of its own. So
+# a text can be cut before either, if a visible character follows. The
+# characters are listed, as libraries differ on white space.
+_PIECE = re.compile("\n?[!-~À-ɏ]")
+_CUT = re.compile(" (?=[!-~À-ɏ])|(?=\n[!-~À-ɏ])")
 # Marks after a word that are encoded apart from it.
-_MARKS = ".,!?;:$%&*#"
+_MARKS = ".,!?;:$%&*#\n"
 
 CACHE_ENTRIES = 1_000_000
 ENCODED_TOGETHER = 500
@@ -27,52 +29,52 @@ class CachedEncoder:
     """
 
     def __init__(self, path: str):
+        import numpy as np
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._first: dict[str, bytes] = {}  # what texts begin with, up to a space
-        self._after_space: dict[str, bytes] = {}  # other pieces, without the space before them
+        space = self._tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][0]
+        vocabulary = self._tokenizer.get_vocab()
+        self._has_space = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._has_space[[i for token, i in vocabulary.items() if token[0] == space]] = True
+        self._first: dict[str, bytes] = {}  # what texts begin with, and marks
+        # Other pieces: a new line's first, or one without the space before it.
+        self._after_space: dict[str, bytes] = {}
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
     def _encode_words(self, words: list[str]) -> None:
-        """Learn words of letters only; after a space, each is encoded by itself."""
+        """Learn words of letters only; each begins with the one token that holds its space."""
         import numpy as np
 
         groups = [words[k:k + ENCODED_TOGETHER] for k in range(0, len(words), ENCODED_TOGETHER)]
-        together = self._tokenizer.encode_batch([" " + " ".join(g) for g in groups],
-                                                add_special_tokens=False)
-        for group, encoding in zip(groups, together):
-            ids = array("I", encoding.ids).tobytes()
-            of_word = np.array(encoding.word_ids, dtype=np.int64)
-            ends = (4 * np.searchsorted(of_word, np.arange(len(group) + 1))).tolist()
-            self._after_space.update(
-                zip(group, [ids[a:b] for a, b in zip(ends, ends[1:])]))
+        for group, ids in zip(groups, self._encode_each([" " + " ".join(g) for g in groups])):
+            starts = np.flatnonzero(self._has_space[np.frombuffer(ids, dtype=np.uint32)])
+            ends = [*(4 * starts).tolist(), len(ids)]
+            self._after_space.update(zip(group, [ids[a:b] for a, b in zip(ends, ends[1:])]))
 
     def _learn(self, pieces: set[str]) -> None:
         known = self._after_space
         stems = {x: stem for x in pieces if (stem := x.rstrip(_MARKS)).isalpha()}
         self._encode_words([s for s in set(stems.values()) if s not in known])
-        marks = list({x[len(s):] for x, s in stems.items()})
-        after = dict(zip(marks, self._encode_each(marks)))
-        known.update([(x, known[s] + after[x[len(s):]]) for x, s in stems.items()])
+        marks = list({x[len(s):] for x, s in stems.items()}.difference(self._first))
+        self._first.update(zip(marks, self._encode_each(marks)))
+        known.update([(x, known[s] + self._first[x[len(s):]]) for x, s in stems.items()])
         others = [x for x in pieces if x not in stems]
-        known.update(zip(others, self._encode_each([" " + x for x in others])))
+        known.update(zip(others, self._encode_each(
+            [x if x[0] == "\n" else " " + x for x in others])))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``; none for null or empty text."""
         if not text:
             return b""
         known = self._after_space
-        first, *rest = text.split(" ")
-        try:
-            return self._first[first] + b"".join([known[x] for x in rest])
-        except KeyError:  # a new word, or white space that belongs together
-            pass
-        first, *rest = _BEFORE_SPACE.split(text)
+        first, *rest = text.replace("\n", " \n").split(" ")
+        if not all(map(_PIECE.match, set(rest).difference(known))):
+            first, *rest = _CUT.split(text)  # some white space belongs together
         if len(self._first) > CACHE_ENTRIES // 4:
             self._first.clear()
         if first not in self._first:
@@ -80,13 +82,13 @@ class CachedEncoder:
         out = [self._first[first]]
         for k in range(0, len(rest), CACHE_ENTRIES // 4):
             block = rest[k:k + CACHE_ENTRIES // 4]
-            missing = {x for x in block if x not in known}
+            missing = set(block).difference(known)
             if len(known) + 2 * len(missing) > CACHE_ENTRIES:
                 known.clear()
                 missing = set(block)
             if missing:
                 self._learn(missing)
-            out += [known[x] for x in block]
+            out += map(known.__getitem__, block)
         return b"".join(out)
 
 
