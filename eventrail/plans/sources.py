@@ -8,7 +8,7 @@ the session's checkpoint folder) and return the clean table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrail import schemas as S
@@ -25,9 +25,8 @@ from eventrail.tables import RunLogs
 
 def _first_run(runs: DataFrame, job: str):
     """The earliest submitted run of ``job`` (by started_at, run_id), as a Row."""
-    w = Window.orderBy(F.col("started_at").asc_nulls_last(), "run_id")
-    return (runs.filter(F.col("job") == job).withColumn("_r", F.row_number().over(w))
-            .filter(F.col("_r") == 1).first())
+    return (runs.filter(F.col("job") == job)
+            .orderBy(F.col("started_at").asc_nulls_last(), "run_id").limit(1).first())
 
 
 def _distinct_seq_count(emissions: DataFrame, run_id: int) -> int:
@@ -67,7 +66,7 @@ def bounded_text_source(spark: SparkSession, root: str) -> DataFrame:
 
 def smoke_text_job(spark: SparkSession, root: str, out: str | None = None,
                    bootstrap_servers: str | None = None,
-               producer_options: dict[str, str] | None = None) -> DataFrame:
+                   producer_options: dict[str, str] | None = None) -> DataFrame:
     """Publish the ten strings 0-9 of each smoke run to its topic and finish.
 
     Without a reachable broker the records go to ``<out>/records`` in the

@@ -2,8 +2,8 @@
 
 Each loader returns ``(clean, quarantine)``; the quarantine keeps the row and
 a ``reason``. Writers put the clean emission table in one folder per run
-(``partitionBy("run_id")``) with dynamic partition overwrite, so rerunning on
-the same input rewrites the same partitions and gives the same table.
+(``partitionBy("run_id")``) and only add rows whose key it lacks, so rerunning
+on the same input adds nothing and gives the same table.
 """
 
 from __future__ import annotations
