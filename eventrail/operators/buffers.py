@@ -7,13 +7,14 @@ before a saved entry, then the higher saved position). The main job's
 buffer is padded: while it holds n <= N entries the oldest one fills the
 free slots, recorded as ``copies = N - n + 1`` instead of real copies.
 
-Plan. Per route the run's latest events are ranked once per partition and
-cut to the largest capacity among the stages on that route, then each
-stage's survivors are merged with its saved entries and ranked again. The
-second ranking only sees at most N events per partition, so the heavy work
-is two rankings of the events (one per route), not five. Rankings use
-:func:`eventrail.operators.ordered.ranked_desc`, which never sorts a whole
-partition of a run in one task.
+Plan. Only a run's newest numbers can be in a buffer. :func:`newest_emissions`
+counts numbers per partition and block, finds the lowest block that is still
+needed, and leaves out everything below it. What is left is ranked once per
+route by its keys alone and cut to the largest capacity among the stages on
+that route; each stage's survivors are merged with its saved entries and
+ranked again; the kept events get their payloads last. Rankings use
+:func:`eventrail.operators.ordered.ranked_desc` with blocks that grow with the
+run's parallelism, so a task ranks at most 65,536 keys of one partition.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventrail.functions import routing as RT
-from eventrail.operators import events as E
 from eventrail.operators import runs as RU
-from eventrail.operators.ordered import BLOCK_COLUMN, ranked_desc, seq_block, strided_block
+from eventrail.operators.ordered import DEFAULT_BITS, ranked_desc, strided_block
+from eventrail.sinks.tables import written
 
 # Tie-break value of an event: above any saved position.
 EVENT_PRIORITY = 1 << 40
@@ -56,6 +57,72 @@ def _capacity(stage) -> Column:
     return F.element_at(F.col("capacities"), s.cast("int"))
 
 
+def _routed(numbers: DataFrame, settings: DataFrame, routes: Sequence[Route],
+            stages: Sequence[int], bits: int = DEFAULT_BITS) -> DataFrame:
+    """``numbers`` once per route, with route, part, stages, top, capacities and block.
+
+    stages are the route's stages, top is the largest capacity among them. A
+    block holds ``2 ** bits`` numbers of each partition.
+    """
+    options = []
+    for i, route in enumerate(routes):
+        used = [s for s in route.stages if s in stages]
+        if used:
+            top = F.array_max(F.array(*[_capacity(s) for s in used]))
+            options.append(F.struct(F.lit(i).alias("route"), route.part.alias("part"),
+                                    F.array(*[F.lit(s) for s in used]).alias("stages"),
+                                    top.alias("top")))
+    return (numbers.join(settings.select("run_id", "parallelism", "capacities"), "run_id")
+            .withColumns({"block": strided_block(F.col("seq"), F.col("parallelism"), bits),
+                          "r": F.explode(F.array(*options))})
+            .select("*", "r.*").drop("r").filter(F.col("top") > 0))
+
+
+def lowest_needed_blocks(numbers: DataFrame, settings: DataFrame, routes: Sequence[Route],
+                         stages: Sequence[int] = ALL_STAGES, restarts: DataFrame | None = None,
+                         bits: int = DEFAULT_BITS) -> DataFrame:
+    """Per run the lowest block with numbers that its buffers can hold: run_id, from_block.
+
+    ``numbers`` has one row per run_id and seq. With ``restarts`` (run_id,
+    restart, resume_at) the answer is per restart: it counts the numbers whose
+    first incarnation (``born``) is below the restart, in the whole blocks
+    below resume_at, and has no row where there are none.
+    """
+    scope = [] if restarts is None else ["restart"]
+    partition = ["run_id", *scope, "route", "part"]
+    placed = _routed(numbers, settings, routes, stages, bits)
+    if restarts is None:
+        counts = placed.groupBy(*partition, "top", "block").agg(F.count(F.lit(1)).alias("n"))
+    else:
+        counts = (placed.groupBy("run_id", "parallelism", "born", "route", "part", "top", "block")
+                  .agg(F.count(F.lit(1)).alias("n")).join(restarts, "run_id")
+                  .filter(F.col("born") < F.col("restart"))
+                  .filter(F.col("block") < strided_block(F.col("resume_at"), F.col("parallelism"),
+                                                         bits))
+                  .groupBy(*partition, "top", "block").agg(F.sum("n").alias("n")))
+    newer = (Window.partitionBy(*partition).orderBy(F.col("block").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    return (counts.withColumn("newer", F.coalesce(F.sum("n").over(newer), F.lit(0)))
+            .filter(F.col("newer") < F.col("top"))
+            .groupBy("run_id", *scope).agg(F.min("block").alias("from_block")))
+
+
+def newest_emissions(emissions: DataFrame, settings: DataFrame, routes: Sequence[Route],
+                     stages: Sequence[int] = ALL_STAGES, bits: int = DEFAULT_BITS) -> DataFrame:
+    """The emissions of the runs in ``settings``, without numbers too old for any buffer.
+
+    The counting pass reads no payload. Its result, one row per run, is
+    written, so that Spark knows its size when it joins the log with it.
+    """
+    mine = emissions.join(settings.select("run_id"), "run_id", "left_semi")
+    numbers = latest_events(mine).select("run_id", "seq", "instance")
+    needed = written(lowest_needed_blocks(numbers, settings, routes, stages, bits=bits)
+                     .join(settings.select("run_id", "parallelism"), "run_id"), "needed-blocks")
+    block = strided_block(F.col("seq"), F.col("parallelism"), bits)
+    return (emissions.join(needed, "run_id").filter(block >= F.col("from_block"))
+            .select(*emissions.columns))
+
+
 def stage_buffers(settings: DataFrame, events: DataFrame, saved: DataFrame,
                   routes: Sequence[Route], padded: bool, stages: Sequence[int] = ALL_STAGES,
                   scope: Sequence[str] = ()) -> DataFrame:
@@ -69,42 +136,24 @@ def stage_buffers(settings: DataFrame, events: DataFrame, saved: DataFrame,
     Returns run_id, [scope], stage, part, seq, payload, copies, prio, incarnation, cap.
     """
     sc = list(scope)
-    cfg = settings.select("run_id", "parallelism", "capacities")
-    events_partitioned = BLOCK_COLUMN in events.columns
-    ev = events.join(cfg, "run_id")
-    # One pass over the events: each event is emitted once per route, as
-    # (route, part, the route's stages, the largest capacity among them).
-    options = []
-    for i, route in enumerate(routes):
-        used = [s for s in route.stages if s in stages]
-        if not used:
-            continue
-        top = F.greatest(*[_capacity(s) for s in used]) if len(used) > 1 else _capacity(used[0])
-        options.append(F.struct(F.lit(i).alias("route"), route.part.alias("part"),
-                                F.array(*[F.lit(s) for s in used]).alias("stages"),
-                                top.alias("top")))
-    if BLOCK_COLUMN not in ev.columns:
-        ev = ev.withColumn(BLOCK_COLUMN, seq_block(F.col("seq")))
-    routed = (ev.select("run_id", *sc, "seq", "payload", "incarnation", "capacities",
-                        BLOCK_COLUMN, F.explode(F.array(*options)).alias("r"))
-              .select("run_id", *sc, "r.route", "r.part", "seq", "payload", "incarnation",
-                      "capacities", "r.stages", "r.top", BLOCK_COLUMN)
-              .filter(F.col("top") > 0))
-    partitioned = ["run_id", BLOCK_COLUMN] if events_partitioned else None
-    first = (ranked_desc(routed, ["run_id", *sc, "route", "part"], block=BLOCK_COLUMN,
-                         partitioned_by=partitioned)
+    routed = _routed(events.select("run_id", *sc, "seq", "instance", "incarnation"), settings,
+                     routes, stages)
+    first = (ranked_desc(routed, ["run_id", *sc, "route", "part"], block="block")
              .filter(F.col("rank") <= F.col("top")))
-    ev_stage = (first.select("run_id", *sc, "part", "seq", "payload", "incarnation", "capacities",
-                             F.col("rank").alias("ev_rank"), F.explode("stages").alias("stage"))
+    ev_stage = (first.withColumn("stage", F.explode("stages"))
                 .withColumn("cap", _capacity(F.col("stage")))
-                .filter((F.col("cap") > 0) & (F.col("ev_rank") <= F.col("cap")))
-                .select("run_id", *sc, "stage", "part", "seq", "payload", "cap",
+                .filter((F.col("cap") > 0) & (F.col("rank") <= F.col("cap")))
+                .select("run_id", *sc, "stage", "part", "seq", "cap",
+                        F.lit(None).cast("string").alias("saved_payload"),
+                        F.lit(True).alias("is_event"),
                         F.lit(EVENT_PRIORITY).cast("bigint").alias("prio"),
                         F.col("incarnation").cast("int")))
-    sv = (saved.filter(F.col("stage").isin(*stages)).join(cfg, "run_id")
+    sv = (saved.filter(F.col("stage").isin(*stages))
+          .join(settings.select("run_id", "capacities"), "run_id")
           .withColumn("cap", _capacity(F.col("stage"))).filter(F.col("cap") > 0)
           .select("run_id", *sc, F.col("stage").cast("int"), F.col("slot").alias("part"), "seq",
-                  "payload", "cap", F.col("prio").cast("bigint"), F.col("incarnation").cast("int")))
+                  "cap", F.col("payload").alias("saved_payload"), F.lit(False).alias("is_event"),
+                  F.col("prio").cast("bigint"), F.col("incarnation").cast("int")))
     cand = ev_stage.unionByName(sv)
     ranked = ranked_desc(cand, ["run_id", *sc, "stage", "part"], tiebreak="prio")
     kept = ranked.filter(F.col("rank") <= F.col("cap"))
@@ -113,9 +162,11 @@ def stage_buffers(settings: DataFrame, events: DataFrame, saved: DataFrame,
                         F.col("cap") - F.col("n") + 1).otherwise(F.lit(1))
     else:
         copies = F.lit(1)
-    return kept.select("run_id", *sc, F.col("stage").cast("int"), F.col("part").cast("int"),
-                       "seq", "payload", copies.cast("bigint").alias("copies"), "prio",
-                       "incarnation", "cap")
+    payload = F.when(F.col("is_event"), F.col("payload")).otherwise(F.col("saved_payload"))
+    return (kept.join(events.select("run_id", *sc, "seq", "payload"), ["run_id", *sc, "seq"], "left")
+            .select("run_id", *sc, F.col("stage").cast("int"), F.col("part").cast("int"), "seq",
+                    payload.alias("payload"), copies.cast("bigint").alias("copies"), "prio",
+                    "incarnation", "cap"))
 
 
 def distinct_saved(savepoints: DataFrame) -> DataFrame:
@@ -125,30 +176,21 @@ def distinct_saved(savepoints: DataFrame) -> DataFrame:
                           "incarnation": F.lit(None).cast("int")}))
 
 
-def latest_events(emissions: DataFrame, settings: DataFrame) -> DataFrame:
-    """Per (run_id, seq): incarnation, instance and payload of the highest-incarnation emission.
+def latest_events(emissions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Per (run_id, [scope], seq): incarnation, instance and payload of the latest incarnation.
 
-    The rows are shuffled once, by run and block of numbers (blocks scale
-    with the run's parallelism, so each partition of a run gets about 2^16
-    numbers per block); the buffers' first ranking partitions by the same
-    keys and so reuses this exchange. A run with a large share of the log
-    spreads over its many blocks.
+    The columns are aggregated apart, so a caller that needs no payload reads none.
     """
-    p = settings.select("run_id", "parallelism")
-    em = (emissions.select("run_id", "seq", "incarnation", "instance", "payload").join(p, "run_id")
-          .withColumn(BLOCK_COLUMN, strided_block(F.col("seq"), F.col("parallelism")))
-          .drop("parallelism"))
-    latest = F.max_by(F.struct("incarnation", "instance", "payload"), F.col("incarnation"))
-    return (em.repartition("run_id", BLOCK_COLUMN).groupBy("run_id", BLOCK_COLUMN, "seq")
-            .agg(latest.alias("e"))
-            .select("run_id", BLOCK_COLUMN, "seq", "e.incarnation", "e.instance", "e.payload"))
+    return emissions.groupBy("run_id", *scope, "seq").agg(
+        F.max("incarnation").alias("incarnation"),
+        *[F.max_by(c, "incarnation").alias(c) for c in ("instance", "payload")])
 
 
 def routed_stage_state(runs: DataFrame, emissions: DataFrame, savepoints: DataFrame,
                        stages: Sequence[int] = ALL_STAGES) -> DataFrame:
     """Every stage's partition buffers after all events of each valid routed run."""
     settings = RU.valid_runs_of(runs, RU.ROUTED)
-    events = latest_events(emissions, settings)
+    events = latest_events(newest_emissions(emissions, settings, routed_routes(), stages))
     return stage_buffers(settings, events, distinct_saved(savepoints), routed_routes(),
                          padded=True, stages=stages).select(*STATE_COLUMNS)
 
@@ -157,7 +199,7 @@ def keyed_stage_state(runs: DataFrame, emissions: DataFrame, savepoints: DataFra
                       stages: Sequence[int] = ALL_STAGES) -> DataFrame:
     """Every stage's per-key buffers after all events of each valid keyed run."""
     settings = RU.valid_runs_of(runs, RU.KEYED)
-    events = latest_events(emissions, settings)
+    events = latest_events(newest_emissions(emissions, settings, keyed_routes(), stages))
     out = stage_buffers(settings, events, distinct_saved(savepoints), keyed_routes(),
                         padded=False, stages=stages)
     return out.select("run_id", "stage", F.col("part").alias("key"), "seq", "payload")
@@ -194,31 +236,34 @@ def buffer_snapshot(runs: DataFrame, emissions: DataFrame, savepoints: DataFrame
     return routed_stage_state(runs, seen, savepoints)
 
 
-def restart_state_history(runs: DataFrame, emissions: DataFrame, savepoints: DataFrame) -> DataFrame:
+def restart_state_history(runs: DataFrame, emissions: DataFrame, savepoints: DataFrame,
+                          bits: int = DEFAULT_BITS) -> DataFrame:
     """For each restart of a valid routed run, the buffers rebuilt from events before it.
 
     Restart k resumes at c, its lowest emitted number; its state is built from
     the savepoint plus, per number below c, the latest emission of an
-    incarnation below k.
+    incarnation below k. Of those only the blocks that can hold the newest
+    entries below c are copied for the restart.
     """
     settings = RU.valid_runs_of(runs, RU.ROUTED)
-    em = E.distinct_emissions(emissions.join(settings.select("run_id"), "run_id", "left_semi"))
-    lowest = em.groupBy("run_id").agg(F.min("incarnation").alias("low"))
-    restarts = (em.groupBy("run_id", "incarnation").agg(F.min("seq").alias("resume_at"))
-                .join(lowest, "run_id").filter(F.col("incarnation") > F.col("low"))
-                .select("run_id", F.col("incarnation").alias("restart"), "resume_at"))
-    before = (em.join(restarts, "run_id")
+    em = emissions.join(settings.select("run_id"), "run_id", "left_semi")
+    starts = em.groupBy("run_id", "incarnation").agg(F.min("seq").alias("resume_at"))
+    lowest = starts.groupBy("run_id").agg(F.min("incarnation").alias("low"))
+    restarts = written(starts.join(lowest, "run_id").filter(F.col("incarnation") > F.col("low"))
+                       .select("run_id", F.col("incarnation").alias("restart"), "resume_at"),
+                       "restarts")
+    numbers = em.groupBy("run_id", "seq").agg(F.min("incarnation").alias("born"))
+    needed = lowest_needed_blocks(numbers, settings, routed_routes(), restarts=restarts, bits=bits)
+    end = strided_block(F.col("resume_at"), F.col("parallelism"), bits)
+    spans = written(restarts.join(settings.select("run_id", "parallelism"), "run_id")
+                    .join(needed, ["run_id", "restart"], "left")
+                    .withColumn("from_block", F.coalesce("from_block", end)), "restart-blocks")
+    before = (em.join(spans, "run_id")
               .filter((F.col("incarnation") < F.col("restart")) & (F.col("seq") < F.col("resume_at")))
-              .join(settings.select("run_id", "parallelism"), "run_id")
-              .withColumn(BLOCK_COLUMN, strided_block(F.col("seq"), F.col("parallelism"))))
-    # Shuffled once by (run, block): the ranking of every restart's events reuses it.
-    latest = F.max_by(F.struct("instance", "payload"), F.col("incarnation"))
-    events = (before.repartition("run_id", BLOCK_COLUMN)
-              .groupBy("run_id", BLOCK_COLUMN, "restart", "seq").agg(latest.alias("e"))
-              .select("run_id", BLOCK_COLUMN, "restart", "seq", "e.instance", "e.payload"))
+              .filter(strided_block(F.col("seq"), F.col("parallelism"), bits) >= F.col("from_block")))
     saved = distinct_saved(savepoints).join(restarts.select("run_id", "restart"), "run_id")
-    events = events.withColumn("incarnation", F.lit(None).cast("int"))
-    out = stage_buffers(settings, events, saved, routed_routes(), padded=True, scope=["restart"])
+    out = stage_buffers(settings, latest_events(before, ["restart"]), saved, routed_routes(),
+                        padded=True, scope=["restart"])
     return out.select("run_id", F.col("restart").cast("int").alias("incarnation"), "stage", "part",
                       "seq", "payload", "copies")
 
@@ -264,22 +309,24 @@ def redistribute_saved(saved: DataFrame, parallelism: Column) -> DataFrame:
     When a job restarts with another parallelism, the saved lists of all old
     partitions are concatenated in (slot, pos) order and cut into contiguous,
     even chunks, the first ``m mod P`` partitions taking one entry more -- the
-    way per-instance list state is redistributed on rescaling. A (run, stage)
-    holds at most the old parallelism times the capacity entries, so ordering
-    them is bounded work. ``slot`` becomes the new partition.
+    way per-instance list state is redistributed on rescaling. Entries are
+    ordered within their old partition only; counts per partition say how many
+    come before it. ``slot`` becomes the new partition.
     """
     per_stage = Window.partitionBy("run_id", "stage")
-    d = saved.withColumns({
-        "_i": F.row_number().over(per_stage.orderBy("slot", "pos")) - 1,
-        "_m": F.count(F.lit(1)).over(per_stage),
-        "_p": parallelism.cast("bigint"),
-    })
+    slots = (saved.groupBy("run_id", "stage", "slot").agg(F.count(F.lit(1)).alias("_n"))
+             .withColumns({"_before": F.sum("_n").over(per_stage.orderBy("slot")) - F.col("_n"),
+                           "_m": F.sum("_n").over(per_stage)}).drop("_n"))
+    in_slot = Window.partitionBy("run_id", "stage", "slot").orderBy("pos")
+    d = (saved.withColumn("_i", F.row_number().over(in_slot) - 1)
+         .join(slots, ["run_id", "stage", "slot"])
+         .withColumns({"_i": F.col("_i") + F.col("_before"), "_p": parallelism.cast("bigint")}))
     q = F.call_function("div", F.col("_m"), F.col("_p"))
     r = F.pmod(F.col("_m"), F.col("_p"))
     boundary = r * (q + 1)
     part = F.when(F.col("_i") < boundary, F.call_function("div", F.col("_i"), q + 1)).otherwise(
         r + F.call_function("div", F.col("_i") - boundary, F.greatest(q, F.lit(1))))
-    return d.withColumn("slot", part.cast("int")).drop("_i", "_m", "_p")
+    return d.withColumn("slot", part.cast("int")).drop("_i", "_m", "_p", "_before")
 
 
 def buffer_restore_rescaled(runs: DataFrame, emissions: DataFrame, savepoints: DataFrame,
@@ -294,7 +341,7 @@ def buffer_restore_rescaled(runs: DataFrame, emissions: DataFrame, savepoints: D
     settings = restored.withColumn("parallelism", new_parallelism.cast("int"))
     saved = distinct_saved(savepoints).join(settings.select("run_id", "parallelism"), "run_id")
     saved = redistribute_saved(saved, F.col("parallelism")).drop("parallelism")
-    events = latest_events(emissions, settings)
+    events = latest_events(newest_emissions(emissions, settings, routed_routes()))
     out = stage_buffers(settings, events, saved, routed_routes(), padded=True)
     return out.join(settings.select("run_id", "parallelism"), "run_id").select(
         "run_id", "parallelism", *STATE_COLUMNS[1:])

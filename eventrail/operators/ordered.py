@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 DEFAULT_BITS = 16
 DEFAULT_LEVELS = 1
 _AGGREGATES = {"sum": F.sum, "max": F.max, "min": F.min}
-BLOCK_COLUMN = "_blk"
 
 
 def _block(col: Column, bits: int) -> Column:
@@ -144,11 +143,6 @@ def prefix_agg(df: DataFrame, group_cols: Sequence[str], order_col: str, value_c
     return d.withColumnRenamed(b, block) if block else d.drop(b)
 
 
-def seq_block(seq: Column, bits: int = DEFAULT_BITS) -> Column:
-    """The block of an ordering value, for callers that partition by it ahead of time."""
-    return _block(seq, bits)
-
-
 def strided_block(seq: Column, stride: Column, bits: int = DEFAULT_BITS) -> Column:
     """Blocks of ``2**bits * stride`` numbers: about ``2**bits`` per partition of a run
     whose numbers are spread over ``stride`` partitions. Non-decreasing in ``seq``."""
@@ -157,18 +151,12 @@ def strided_block(seq: Column, stride: Column, bits: int = DEFAULT_BITS) -> Colu
 
 def ranked_desc(df: DataFrame, group_cols: Sequence[str], seq: str = "seq",
                 tiebreak: str | None = None, bits: int = DEFAULT_BITS,
-                block: str | None = None,
-                partitioned_by: Sequence[str] | None = None) -> DataFrame:
+                block: str | None = None) -> DataFrame:
     """``df`` plus ``rank`` (1 = highest ``seq``, ties by higher ``tiebreak``) and ``n``.
 
     ``n`` is the number of rows of the group. Ranks are exact and distinct
-    within a group.
-
-    ``block`` names a column that is a non-decreasing function of ``seq``
-    (default ``seq >> bits``). ``partitioned_by`` says the input is already
-    hash-partitioned by those columns (group keys plus ``block``); the block
-    offsets are then gathered into one map per such key and joined on exactly
-    those columns, so the rows are not shuffled again.
+    within a group. ``block`` names a column that is a non-decreasing function
+    of ``seq`` (default ``seq >> bits``).
     """
     g = list(group_cols)
     order = [F.col(seq).desc()] + ([F.col(tiebreak).desc()] if tiebreak else [])
@@ -187,16 +175,6 @@ def ranked_desc(df: DataFrame, group_cols: Sequence[str], seq: str = "seq",
         "_above": F.coalesce(F.sum("_bn").over(w_blocks), F.lit(0)),
         "n": F.sum("_bn").over(Window.partitionBy(*g)),
     }).drop("_bn")
-    d = d.drop("_bn")
-    if partitioned_by:
-        keys = [("_b" if c == block else c) for c in partitioned_by]
-        rest = [c for c in g if c not in keys]
-        packed = blocks.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(
-            F.struct(*rest).alias("k"), F.struct("_above", "n").alias("v")))).alias("_offsets"))
-        hit = F.element_at(F.col("_offsets"), F.struct(*rest))
-        d = (d.join(packed, keys, "left")
-             .withColumns({"_above": hit["_above"], "n": hit["n"]}).drop("_offsets"))
-    else:
-        d = d.join(blocks, [*g, "_b"], "left")
-    return (d.withColumn("rank", (F.col("_above") + F.col("_lrank")).cast("bigint"))
+    return (d.drop("_bn").join(blocks, [*g, "_b"], "left")
+            .withColumn("rank", (F.col("_above") + F.col("_lrank")).cast("bigint"))
             .drop("_b", "_lrank", "_above"))

@@ -199,8 +199,8 @@ class RoutedJob:
         merge_ledger(spark, jf.path("ledger"), runs, new_em, dump)
         # Stage buffers.
         old_state = spark.read.parquet(pos["state_path"]) if pos is not None else None
-        mine = new_em.join(settings.select("run_id"), "run_id", "left_semi")
-        state = merge_state(settings, old_state, B.latest_events(mine, settings),
+        newest = B.newest_emissions(new_em, settings, B.routed_routes())
+        state = merge_state(settings, old_state, B.latest_events(newest),
                             savepoints.join(unseen, "run_id", "left_semi"), B.routed_routes(),
                             padded=True)
         state_path = TB.write_new(state, jf.attempt_path("state", batch))
@@ -281,7 +281,8 @@ class KeyedJob:
                   .join(settings.select("run_id"), "run_id", "left_semi")
                   .observe(em_seen, F.max(F.unix_micros("logged_at")).alias("logged_us"),
                            F.count(F.lit(1)).alias("rows")))
-        state = merge_state(settings, old_state, B.latest_events(new_em, settings),
+        newest = B.newest_emissions(new_em, settings, B.keyed_routes())
+        state = merge_state(settings, old_state, B.latest_events(newest),
                             savepoints.join(rebuilt, "run_id", "left_semi"), B.keyed_routes(),
                             padded=False)
         state_path = TB.write_new(state, jf.attempt_path("state", batch))

@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from eventrail.session import scratch_path
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -50,6 +52,16 @@ def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return r.parquet(path)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a new table in the session's checkpoint folder.
+
+    Later steps read the table instead of recomputing its plan, also after
+    executors were lost, and Spark chooses joins by its known size.
+    """
+    path = write_new(df, scratch_path(df.sparkSession, name))
+    return read_back(df.sparkSession, path, df.schema)
+
+
 def append_new(spark: SparkSession, candidates: DataFrame, path: str,
                key: list[str], partition_by: list[str] | None = None) -> int:
     """Insert-only merge: append the ``candidates`` whose ``key`` the table lacks.

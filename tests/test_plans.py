@@ -22,3 +22,20 @@ def test_scans_read_only_needed_columns(spark, sf001):
     fn, _ = QUERIES["delivery_audit"]
     plan = fn(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "payload" not in plan
+
+
+def _nodes(plan):
+    yield plan
+    for i in range(plan.children().size()):
+        yield from _nodes(plan.children().apply(i))
+
+
+@pytest.mark.parametrize("name", ["partition_buffer", "keyed_buffer", "restart_state_history"])
+def test_buffers_rank_events_without_their_payloads(spark, sf001, name):
+    fn, _ = QUERIES[name]
+    plan = fn(spark, sf001)._jdf.queryExecution().optimizedPlan()
+    windows = [n for n in _nodes(plan) if n.nodeName() == "Window"]
+    assert windows
+    for node in windows:
+        columns = [node.output().apply(i).name() for i in range(node.output().size())]
+        assert "payload" not in columns  # entries of a savepoint carry theirs, as saved_payload

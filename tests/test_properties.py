@@ -6,6 +6,7 @@ cross-block paths run as often as the in-block ones.
 
 from collections import defaultdict
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import types as T
@@ -13,6 +14,9 @@ from pyspark.sql import types as T
 from eventrail.operators import buffers as B
 from eventrail.operators import ordered as O
 from eventrail.operators.stats import nearest_rank
+from eventrail.tables import RunLogs
+from tests.compare import data_root, diff
+from tests.registry import reference_queries
 
 SLOW = settings(max_examples=12, deadline=None,
                 suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
@@ -137,15 +141,16 @@ def test_routed_buffers_equal_a_list_model(spark, seqs, saved, p, caps):
 
 @SLOW
 @given(steps=st.sets(st.integers(0, 60), min_size=1, max_size=30),
-       p=st.integers(1, 3), cap=st.integers(1, 8))
-def test_buffers_over_many_number_blocks(spark, steps, p, cap):
+       p=st.integers(1, 3), cap=st.integers(1, 8), bits=st.sampled_from([0, 16]))
+def test_buffers_over_many_number_blocks(spark, steps, p, cap, bits):
     # Numbers far apart land in different blocks, so offsets cross blocks.
     seqs = sorted(s * 70_001 for s in steps)
     settings = spark.createDataFrame([(1, p, [cap] * 5, "routed")],
                                      T.StructType(SETTINGS.fields + [T.StructField("job", T.StringType())]))
     emissions = spark.createDataFrame([(1, s, 0, 0, f"e{s}") for s in seqs],
                                       "run_id long, seq long, incarnation int, instance int, payload string")
-    events = B.latest_events(emissions, settings)
+    # One number a block, so that most of the log is left out before the ranking.
+    events = B.latest_events(B.newest_emissions(emissions, settings, B.routed_routes(), bits=bits))
     saved = spark.createDataFrame([], "run_id long, stage int, slot int, seq long, payload string, "
                                       "prio long, incarnation int")
     got = sorted((r.stage, r.part, r.seq, r.copies) for r in
@@ -163,6 +168,15 @@ def test_buffers_over_many_number_blocks(spark, steps, p, cap):
     assert got == sorted(want)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_restart_history_from_small_blocks(spark, folder):
+    # Blocks of two numbers a partition leave out most of what came before a restart.
+    t = RunLogs(spark, data_root(folder))
+    _, sql = reference_queries()["restart_state_history"]
+    got = B.restart_state_history(t.runs, t.emissions, t.savepoints, bits=1)
+    assert diff(got, data_root(folder), sql) is None
+
+
 @SLOW
 @given(rows=st.lists(st.tuples(st.integers(0, 1), st.integers(-60, 60), st.integers(-5, 5)),
                      max_size=40),
