@@ -100,12 +100,9 @@ def replay_cost(latencies: DataFrame, emissions: DataFrame) -> DataFrame:
 def latency_summary(latencies: DataFrame) -> DataFrame:
     """Per routed run: count, min, max, mean and nearest-rank p50, p95, p99 of latency."""
     lat = timed_latencies(latencies, RU.ROUTED)
-    basic = lat.groupBy("run_id").agg(
-        _count("acks"), F.min("latency_ms").alias("min_ms"),
-        F.max("latency_ms").alias("max_ms"), F.avg("latency_ms").alias("mean_ms"))
-    pct = nearest_rank(lat, ["run_id"], "latency_ms",
-                       {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99})
-    return basic.join(pct, "run_id").select(
+    return nearest_rank(
+        lat, ["run_id"], "latency_ms", {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99},
+        {"acks": "rows", "min_ms": "min", "max_ms": "max", "mean_ms": "mean"}).select(
         "run_id", "acks", "min_ms", "max_ms", "mean_ms", "p50_ms", "p95_ms", "p99_ms")
 
 
@@ -116,12 +113,10 @@ def latency_by_incarnation(latencies: DataFrame) -> DataFrame:
     the tail rather than only in a mean.
     """
     lat = timed_latencies(latencies, RU.ROUTED)
-    keys = ["run_id", "incarnation"]
-    basic = lat.groupBy(*keys).agg(_count("acks"), F.avg("latency_ms").alias("mean_ms"),
-                                   F.max("latency_ms").alias("max_ms"))
-    pct = nearest_rank(lat, keys, "latency_ms", {"p50_ms": 50, "p99_ms": 99})
-    return basic.join(pct, keys).select("run_id", "incarnation", "acks", "mean_ms", "p50_ms",
-                                        "p99_ms", "max_ms")
+    return nearest_rank(
+        lat, ["run_id", "incarnation"], "latency_ms", {"p50_ms": 50, "p99_ms": 99},
+        {"acks": "rows", "mean_ms": "mean", "max_ms": "max"}).select(
+        "run_id", "incarnation", "acks", "mean_ms", "p50_ms", "p99_ms", "max_ms")
 
 
 def partition_latency_skew(latencies: DataFrame) -> DataFrame:
@@ -220,10 +215,9 @@ def run_report(runs: DataFrame, emissions: DataFrame, acks: DataFrame,
         F.countDistinct("incarnation").alias("incarnations"))
     ak = acks.groupBy("run_id").agg(F.countDistinct("seq").alias("acked"))
     lat = timed_latencies(latencies, *RU.WITH_SINK)
-    mx = lat.groupBy("run_id").agg(F.max("latency_ms").alias("max_ms"))
-    p50 = nearest_rank(lat, ["run_id"], "latency_ms", {"p50_ms": 50})
+    times = nearest_rank(lat, ["run_id"], "latency_ms", {"p50_ms": 50}, {"max_ms": "max"})
     out = (runs.select("run_id", "job", "valid").join(em, "run_id", "left")
-           .join(ak, "run_id", "left").join(p50, "run_id", "left").join(mx, "run_id", "left"))
+           .join(ak, "run_id", "left").join(times, "run_id", "left"))
     zero = F.lit(0).cast("bigint")
     return out.select(
         "run_id", "job", "valid",
