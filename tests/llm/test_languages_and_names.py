@@ -64,6 +64,18 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert len({got[k].split()[-1] for k in range(7, 307)}) == 300
 
 
+def test_short_addresses_and_numbers_beside_others_are_found():
+    # Addresses and numbers here are made up for the test.
+    def found(text):
+        return [text[start:end] for start, end, *_ in surrogates.find_entities(text)]
+
+    assert found("Ping 10.0.0.1, 8.8.8.8 or 192.0.2.1.") == ["10.0.0.1", "8.8.8.8", "192.0.2.1"]
+    assert found("10.0.0.1 555-1234, not 1.2.3.4.5") == ["10.0.0.1", "555-1234"]
+    assert found("Call 555-1234. 2 people") == ["555-1234"]
+    assert found("1-800-555-0199 or +49 30.12.34.56") == ["1-800-555-0199", "+49 30.12.34.56"]
+    assert found("On 2024-05-06 12:30 it was 3.50 12.99 5.00") == []
+
+
 def test_pipeline_stages_on_odd_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     for rows in (odd_rows(), []):
