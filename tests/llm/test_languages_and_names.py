@@ -76,6 +76,21 @@ def test_short_addresses_and_numbers_beside_others_are_found():
     assert found("On 2024-05-06 12:30 it was 3.50 12.99 5.00") == []
 
 
+def test_every_part_of_a_name_is_replaced(spark):
+    # People here are made up for the test.
+    texts = ["Herr Juan Carlos García Márquez came. Márquez's dog too.", "Yesterday Xaver Fischer left.",
+             "Herr Xaver Huber. The bridge is open, and the river too.", "Johann van Beethoven, John F. Kennedy",
+             "Miss The Train, and the bus", "The River rose"]
+    frame = documents(spark, [(i, t, *"ab", 0, *"xxxxx") for i, t in enumerate(texts)])
+    assert surrogates.corpus_given_names(frame) == {"juan": "m", "xaver": "m"}
+    got = {r.doc_id: r.text for r in surrogates.pseudonymise(frame, b"key").collect()}
+    left = set(re.findall(r"\w+", " ".join(got.values())))
+    assert not left & {"Juan", "Carlos", "García", "Márquez", "Xaver", "Fischer", "Huber", "Beethoven",
+                       "Kennedy"}
+    assert got[2].endswith(". The bridge is open, and the river too.") and got[5] == texts[5]
+    assert got[1].split()[1] == got[2].split()[1]
+
+
 def test_pipeline_stages_on_odd_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     for rows in (odd_rows(), []):
