@@ -51,7 +51,10 @@ GIVEN_NAMES = {
         Руслан Сергей Степан Фёдор Юрий Ярослав""".split(),
 }
 
-# Syllables of made-up surnames.
+# Endings of made-up given names.
+GIVEN_ENDINGS = {("latin", "f"): "na", ("latin", "m"): "do", ("cyrillic", "f"): "на", ("cyrillic", "m"): "ян"}
+
+# Syllables of made-up names.
 SYLLABLES = {
     "latin": "ba bel cor dan del fen gar hal kem lan lor mar mel nor pel ran ros sel tan tor val ver wen".split(),
     "cyrillic": "ба вел гор дан зим кар лев мор нер пол рад сол тар фед шев".split(),

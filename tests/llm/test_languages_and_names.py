@@ -91,6 +91,20 @@ def test_every_part_of_a_name_is_replaced(spark):
     assert got[1].split()[1] == got[2].split()[1]
 
 
+def test_unlisted_given_names_have_different_surrogates(spark):
+    # People here are made up for the test.
+    people = [(title, f"X{a}{b}{c}{end}") for title, end in (("Frau", "e"), ("Herr", "k"))
+              for a in "aeiouy" for b in ("bel", "dor", "fin", "gul", "ras") for c in "aeiou"]
+    frame = documents(spark, [(i, f"{t} {n} Keller", *"ab", 0, *"xxxxx")
+                              for i, (t, n) in enumerate([*people, ("Frau", "Hannah")])])
+    got = {r.doc_id: r.text.split() for r in surrogates.pseudonymise(frame, b"key").collect()}
+    assert len({(t, given) for t, given, _ in got.values()}) == len(people) + 1 == 301
+    for title, given, _ in got.values():
+        listed = surrogates._GENDER.get(given)
+        assert listed == surrogates.TITLES[title] if listed else given.endswith(
+            "na" if title == "Frau" else "do")
+
+
 def test_pipeline_stages_on_odd_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     for rows in (odd_rows(), []):
