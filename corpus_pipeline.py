@@ -16,8 +16,13 @@ from eventrail.llm.queries import DEMONSTRATION_KEY, tokenizer_file
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without a letter."""
+    """Drop documents without a recognisable language: null texts and texts without a letter.
+
+    If no document is labelled, there is nothing to learn languages from; these rules still hold.
+    """
     network = langid.fit(docs.select("doc_id", "text", "lang"))
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = langid.identify(set_aside(docs), network, keep_text=True)
     return restored(found.where(F.col("lang_pred") != langid.UNDETERMINED), docs)
 

@@ -39,6 +39,14 @@ def test_languages_of_odd_rows(spark):
     assert {r.lang_pred for r in langid.identify(documents(spark), None).collect()} == {"und"}
 
 
+def test_pipeline_keeps_documents_when_none_is_labelled(spark):
+    docs = documents(spark, [(*r[:2], None, *r[3:]) for r in odd_rows()])
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == sorted(
+        r[1] for r in odd_rows() if re.search(r"[^\W\d_]", r[1] or ""))
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # People, numbers and addresses here are made up for the test.
     texts = ["Mrs. Maria Keller (maria.k@example.com, +1 (017) 555-7713) called. Keller left.",
