@@ -41,6 +41,7 @@ class TemplateIndex:
         self._ids: dict[bytes, int] = {}
         self.templates: dict[int, list[tuple[str, set[bytes]]]] = {}
         minima: dict[int, list] = {}
+        marks = []
         for name, text in templates:
             words = split_words(text)
             if len(words) < SHINGLE_WORDS:
@@ -49,12 +50,16 @@ class TemplateIndex:
                         for i in range(len(words) - SHINGLE_WORDS + 1)}
             level = (len(shingles) - 1).bit_length()
             self.templates.setdefault(level, []).append((name, shingles))
-            minima.setdefault(level, []).append(self._hashed(words).min(axis=1))
+            each = self._shingles(words)
+            minima.setdefault(level, []).append((each * self._factors).min(axis=1))
+            marks.append(each[(each * self._factors).argmin(axis=1)])
         self._minima = {level: np.stack(m, axis=1) for level, m in minima.items()}
+        # The shingles behind the minima: texts without any of them share no band.
+        self._marks = np.unique(np.concatenate(marks))
         self.longest = 2 << max(minima)
 
-    def _hashed(self, words: list[bytes]):
-        """Each shingle under each hash function, one row per function."""
+    def _shingles(self, words: list[bytes]):
+        """A hash of each shingle; its products with the factors are the hash functions."""
         import zlib
 
         import numpy as np
@@ -65,14 +70,17 @@ class TemplateIndex:
         for k in range(SHINGLE_WORDS):
             shingles = shingles * np.uint64(0x9E3779B97F4A7C15) + each[k:k + n]
             shingles ^= shingles >> np.uint64(29)
-        return shingles * self._factors
+        return shingles
 
     def candidates(self, words: list[bytes]) -> set[tuple[int, int, int]]:
         """(level, template, first shingle) of the windows that share a band with a template."""
         import numpy as np
 
-        found = set()
-        blocks, level = self._hashed(words), 0
+        found: set[tuple[int, int, int]] = set()
+        shingles = self._shingles(words)
+        if not np.isin(shingles, self._marks).any():
+            return found
+        blocks, level = shingles * self._factors, 0
         while level <= max(self._minima):
             if level in self._minima:
                 # Two neighbouring blocks are a window; the last block also stands alone.
@@ -89,9 +97,11 @@ class TemplateIndex:
     def find(self, words: list[bytes]) -> list[tuple[str, int, int, float]]:
         """(name, first word, end, containment) of each template's occurrences, in order.
 
-        Of overlapping ones, the most complete is reported, then the longest.
+        Of overlapping ones, the one with most of its template's shingles is
+        reported, then the most complete, then the longest. So a notice with a
+        changed name is not taken for a shorter license that it contains.
         """
-        matches: set[tuple[int, int, str, float]] = set()
+        matches: set[tuple[int, int, str, float, int]] = set()
         for at in range(0, max(1, len(words) - SHINGLE_WORDS + 1), PART):
             part = words[at:at + PART + self.longest + SHINGLE_WORDS - 1]
             if len(part) < SHINGLE_WORDS:
@@ -101,11 +111,14 @@ class TemplateIndex:
                 last = min(first + (2 << level), len(part) - SHINGLE_WORDS + 1)
                 here = [(i, s) for i in range(first, last)
                         if (s := b" ".join(part[i:i + SHINGLE_WORDS])) in shingles]
-                share = len({s for _, s in here}) / len(shingles)
+                shared = len({s for _, s in here})
+                share = shared / len(shingles)
                 if share >= MIN_CONTAINMENT:
-                    matches.add((at + here[0][0], at + here[-1][0] + SHINGLE_WORDS, name, share))
+                    matches.add((at + here[0][0], at + here[-1][0] + SHINGLE_WORDS, name, share,
+                                 shared))
         chosen: list[tuple[int, int, str, float]] = []
-        for start, end, name, share in sorted(matches, key=lambda m: (-m[3], m[0] - m[1], m)):
+        for start, end, name, share, _ in sorted(
+                matches, key=lambda m: (-m[4], -m[3], m[0] - m[1], m)):
             k = bisect_left(chosen, (start, end))
             if not (k and chosen[k - 1][1] > start or k < len(chosen) and chosen[k][0] < end):
                 chosen.insert(k, (start, end, name, share))

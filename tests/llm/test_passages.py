@@ -53,6 +53,24 @@ def test_license_notices_are_found_whole_and_placed(spark):
     assert [m.license for m in got[n]] == ["MIT"] and not any(got[k] for k in range(n + 1, n + 5))
 
 
+def test_similar_licenses_are_told_apart():
+    index = licenses.TemplateIndex(LICENSE_TEXTS)
+
+    def named(text):
+        return [m[0] for m in index.find(licenses.split_words(f"{prose(1)} {text} {prose(2)}"))]
+
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU "
+           "{}General Public License as published by the Free Software Foundation; either version {} of the "
+           "License, or (at your option) any later version.")
+    for name, words in {"GPL-2.0": ("program", "", "2"), "GPL-3.0": ("program", "", "3"),
+                        "AGPL-3.0": ("program", "Affero ", "3"), "LGPL-2.1": ("library", "Lesser ", "2.1"),
+                        "LGPL-3.0": ("library", "Lesser ", "3")}.items():
+        assert named(gnu.format(*words)) == [name]
+    whole = {name: text for name, text in LICENSE_TEXTS if name.startswith("BSD-") and "DISCLAIMED" in text}
+    assert named(whole["BSD-2-Clause"]) == ["BSD-2-Clause"]
+    assert named(whole["BSD-3-Clause"].replace("the copyright holder nor", "Example Ltd. nor")) == ["BSD-3-Clause"]
+
+
 def test_main_text_of_pages(spark):
     body = prose(1, 40)
     page = f"""<html><head><title>T</title><script>var a = "</p>";</script></head><body>
