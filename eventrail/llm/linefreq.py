@@ -20,9 +20,11 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
 # A line is common on a host if more than MIN_LINE_DOCUMENTS documents there
-# have it, and more than LINE_SHARE of all there. A document is depleted if
-# fewer than MIN_LEFT_PERCENT of its words are left.
+# have it. Lines under LONG_LINE_WORDS words recur by chance on a large host, so
+# more than LINE_SHARE of all documents there must have them too. A document is
+# depleted if fewer than MIN_LEFT_PERCENT of its words are left.
 MIN_LINE_DOCUMENTS = 20
+LONG_LINE_WORDS = 8
 LINE_SHARE = 0.02
 MIN_LEFT_PERCENT = 20
 
@@ -128,9 +130,11 @@ def quality(docs: DataFrame, min_documents: int = MIN_LINE_DOCUMENTS, share: flo
     hosts = written(base.groupBy("host").agg(F.count(F.lit(1)).alias("documents")),
                     "quality-hosts")
     common = written(
-        lines.groupBy("line").agg(F.count_if("first").alias("n"), F.first("host").alias("host"))
+        lines.groupBy("line").agg(F.count_if("first").alias("n"), F.first("host").alias("host"),
+                                  F.max("words").alias("words"))
         .where(F.col("n") > min_documents).join(hosts, "host")
-        .where(F.col("n") > share * F.col("documents")).select("line"), "quality-common-lines")
+        .where((F.col("words") >= LONG_LINE_WORDS) | (F.col("n") > share * F.col("documents")))
+        .select("line"), "quality-common-lines")
     removed = written(lines.select("row", "line", "words").join(common, "line")
                       .groupBy("row").agg(F.sum("words").alias("n_common_words")),
                       "quality-removed")

@@ -44,6 +44,16 @@ def test_documents_of_common_lines_are_rejected(spark):
     assert got[8].n_common_words == 40 and got[14].n_common_words == 0
 
 
+def test_long_lines_are_common_on_a_host_of_any_size(spark):
+    notice = prose(99, 40)
+    texts = [f"{notice}\nread more here\n{prose(k, 5)}" for k in range(30)] + [
+        prose(100 + k, 12) for k in range(2_000)]
+    frame = documents(spark, with_texts(texts)).withColumnRenamed("source", "host")
+    got = {r.doc_id: r for r in linefreq.quality(frame).collect()}
+    assert {got[k].n_common_words for k in range(30)} == {40}
+    assert [k for k in sorted(got) if not got[k].kept] == list(range(30))
+
+
 def test_secrets_and_linked_parts(spark):
     # All credentials here are made up for the test.
     key, random_part = "AKIA" + "Q7" * 10, "Zx9" * 8
