@@ -54,6 +54,12 @@ LABELLED_PAGES = [
      ("<p><a href='/map'>Map</a></p></article>", True),
      (f"<section id='comments'><p>{WORDS * 3}</p></section>", False),
      (f"<footer><p>{WORDS}</p></footer>", False)],
+    [("<body class='single has-sidebar'><nav class='main-nav'><a href='/'>Home</a></nav>", False),
+     ("<div class='layout with-sidebar'><article class='post comments-open'><h1>Nine days of rain</h1>", True),
+     (f"<p>{WORDS * 2}</p>", True),
+     ("<p>It fell.</p></article>", True),
+     (f"<div class='comments-area'><article class='comment'><p>{WORDS * 2}</p></article></div>", False),
+     (f"<div class='widget sidebar'><p>{WORDS}</p></div></div></body>", False)],
     [("<article><p>Closed today</p></article>", True)],
     [("<nav><a href='/'>Home</a></nav>", False),
      ("<article><h1>Note</h1></article>", True),

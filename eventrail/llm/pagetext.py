@@ -34,20 +34,33 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 CONTAINERS = frozenset("article aside blockquote body details dialog div dl fieldset figure footer form "
                        "header main menu nav ol section table ul".split())
 SURROUNDINGS = frozenset("aside dialog footer header menu nav".split())
-# Words in class, id or role that name something beside the main text.
-_NAMED = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|"""
-    r"""promo(?:tion)?s?|banners?|cookies?|consent|notices?|alerts?|popups?|modal|sidebars?|menus?|"""
-    r"""nav(?:bar|igation)?|breadcrumbs?|footers?|comments?|disqus|repl(?:y|ies)|share|social|related|"""
-    r"""newsletter|subscribe|login|search|contentinfo|complementary)(?![a-z])""", re.IGNORECASE)
+# Names in class, id or role of something beside the main text. A name may have
+# several of these words, and words for a part of a page, but no others: has-sidebar
+# and comments-open say something about the page or article that has them.
+_BESIDE_WORD = (r"(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo(?:tion)?s?|banners?|cookies?|consent|"
+                r"notices?|alerts?|popups?|modal|sidebars?|menus?|nav(?:bar|igation)?|breadcrumbs?|footers?|"
+                r"comments?|disqus|repl(?:y|ies)|share|social|related|newsletter|subscribe|login|search|"
+                r"contentinfo|complementary)")
+_PART_WORD = (r"(?:area|articles?|bar|block|box|buttons?|container|form|icons?|items?|links?|lists?|main|posts?|"
+              r"primary|secondary|section|site|slot|stories|thread|top|unit|widgets?|wrap(?:per)?|\d+)")
+_NAMED = re.compile(rf"(?:{_PART_WORD}[-_]+)*{_BESIDE_WORD}(?:[-_]+(?:{_BESIDE_WORD}|{_PART_WORD}))*",
+                    re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none""", re.IGNORECASE)
 
 BESIDE, UNKNOWN, MAIN = -1, 0, 1
 
 
+def _named_beside(attributes: str) -> bool:
+    """Whether a whole class name, id or role names something beside the main text."""
+    return any(_NAMED.fullmatch(name) for m in _NAMES.finditer(attributes)
+               for name in (m[1] or m[2] or m[3] or "").split())
+
+
 def _place(tag: str, attributes: str, around: int, in_form: bool) -> int:
     """Where the text of a container lies, given where the container itself lies."""
-    if attributes and (_NAMED.search(attributes) or _HIDDEN.search(attributes)):
+    if attributes and (_HIDDEN.search(attributes) or tag not in ("article", "body", "main")
+                       and _named_beside(attributes)):
         return BESIDE
     if tag in ("article", "main"):
         return MAIN if around != BESIDE or in_form else BESIDE

@@ -71,6 +71,13 @@ def test_similar_licenses_are_told_apart():
     assert named(whole["BSD-3-Clause"].replace("the copyright holder nor", "Example Ltd. nor")) == ["BSD-3-Clause"]
 
 
+def test_article_in_a_page_with_a_sidebar():
+    body, beside = prose(1, 40), prose(2, 40)
+    page = (f"<body class='has-sidebar'><div class='with-comments'><article class='post comments-open'><p>{body}"
+            f"</p><p>Of.</p></article></div><div class='widget sidebar'>{beside}</div></body>")
+    assert pagetext.main_text([page]) == [f"{body}\n\nOf."]
+
+
 def test_main_text_of_pages(spark):
     body = prose(1, 40)
     page = f"""<html><head><title>T</title><script>var a = "</p>";</script></head><body>
