@@ -90,15 +90,19 @@ class BufferProcessor(StatefulProcessor):
                    for r in entries.itertuples(index=False)])
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        new = pd.DataFrame({"seq": batch["seq"].astype("int64"), "payload": batch["payload"],
-                            "prio": EVENT_PRIORITY, "incarnation": batch["incarnation"]})
-        for stage in self.stages:
-            capacity = int(batch[f"cap{stage}"].iloc[0])
-            if capacity <= 0:
-                continue
-            self._store(stage, merge_entries(self._held(stage), new, capacity))
-        yield batch[self.forward_columns]
+        # One chunk at a time, so that a hot key needs no more memory than a chunk and its buffers.
+        held: dict[int, pd.DataFrame] = {}
+        for batch in rows:
+            new = pd.DataFrame({"seq": batch["seq"].astype("int64"), "payload": batch["payload"],
+                                "prio": EVENT_PRIORITY, "incarnation": batch["incarnation"]})
+            for stage in self.stages:
+                capacity = int(batch[f"cap{stage}"].iloc[0]) if len(batch) else 0
+                if capacity > 0:
+                    before = held[stage] if stage in held else self._held(stage)
+                    held[stage] = merge_entries(before, new, capacity)
+            yield batch[self.forward_columns]
+        for stage, entries in held.items():
+            self._store(stage, entries)
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
         for stage in self.stages:
