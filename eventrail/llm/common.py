@@ -51,3 +51,14 @@ def text_key(*columns: Column) -> Column:
     so that repeated or missing ids do no harm.
     """
     return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit("b"), *columns).alias("b"))
+
+
+# The white space and capitals that ASCII has; other characters are left alone.
+ASCII_SPACE = " \t\n\x0b\x0c\r"
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A-Z as a-z; the quick way for texts of ASCII alone."""
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
+        F.translate(text, CAPITALS, CAPITALS.lower()))

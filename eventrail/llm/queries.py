@@ -7,9 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventrail.llm import (contamination, credentials, langid, licenses, linefreq, packing, pagetext,
-                           simhash, surrogates, tokenfile)
-from eventrail.llm.common import read_corpus
+from eventrail.llm import (contamination, credentials, filteraudit, langid, licenses, linededup, linefreq,
+                           manifest, packing, pagetext, simhash, surrogates, tokenfile)
+from eventrail.llm.common import ascii_lower, read_corpus
 from eventrail.session import scratch_path
 
 # Surrogates can be linked to originals by whoever has the key: give an own one for real data.
@@ -101,3 +101,37 @@ def repetition_quality(spark: SparkSession, folder: str) -> DataFrame:
     return linefreq.quality(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "n_common_words")
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in each of their 120 orders, by language."""
+    docs = read_corpus(spark, folder, "documents").select(
+        "doc_id", "text", F.coalesce("lang", F.lit("")).alias("part"))
+    masks = filteraudit.failure_masks(docs, read_corpus(spark, folder, "labels"))
+    return filteraudit.audit_orders(spark, masks, "ABCDE")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of the documents, and its check of a copy in which a third were altered.
+
+    The altered copy has the capitals A-Z of some documents in lower case.
+    """
+    docs = read_corpus(spark, folder, "documents")
+
+    def leaf(text: Column) -> Column:
+        return manifest.field_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
+
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaves = docs.select("doc_id", F.col("lang").alias("group"), leaf(F.col("text")).alias("leaf"),
+                         F.when(altered, leaf(ascii_lower(F.col("text")))).alias("altered_leaf"))
+    return (manifest.build(leaves)
+            .withColumn("folded_root", manifest.folded(F.coalesce("altered_leaf", "leaf"), F.col("path")))
+            .select("doc_id", "leaf", "subroot", "root", manifest.proof(F.col("path")).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that ten or more documents share: counts and a digest."""
+    docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    return linededup.deduplicate(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
