@@ -46,9 +46,9 @@ def numbered(rows: DataFrame, tree: str, *order: str) -> DataFrame:
         F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS)).alias("row")), "manifest-order")
     ranges = placed.groupBy(tree, "range").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy(tree).orderBy("range")
-    ranges = ranges.select(tree, "range",
-                           (F.sum("n").over(earlier) - F.col("n") - F.col("first")).alias("shift"),
-                           F.sum("n").over(Window.partitionBy(tree)).alias("width"))
+    ranges = written(ranges.select(
+        tree, "range", (F.sum("n").over(earlier) - F.col("n") - F.col("first")).alias("shift"),
+        F.sum("n").over(Window.partitionBy(tree)).alias("width")), "manifest-ranges")
     return (placed.join(ranges, [tree, "range"]).withColumn("at", F.col("row") + F.col("shift"))
             .drop("range", "row", "shift"))
 
@@ -114,8 +114,10 @@ def build(leaves: DataFrame) -> DataFrame:
     inner, tops = _trees(placed)
     groups = written(tops, "manifest-groups").select(F.lit("").alias("tree"), F.col("tree").alias("name"), "node")
     outer, root = _trees(written(numbered(groups, "tree", "name"), "manifest-group-numbers"))
-    outer = outer.join(root.select("tree", F.col("node").alias("root")), "tree").select(
-        F.col("name").alias("tree"), F.col("node").alias("subroot"), "root", F.col("path").alias("group_path"))
+    # Written, so that Spark knows how small it is and leaves the rows of a large group in place.
+    outer = written(outer.join(root.select("tree", F.col("node").alias("root")), "tree").select(
+        F.col("name").alias("tree"), F.col("node").alias("subroot"), "root",
+        F.col("path").alias("group_path")), "manifest-tops")
     return inner.join(outer, "tree").select(
         "doc_id", "others.group", F.col("node").alias("leaf"), *[F.col("others")[c].alias(c) for c in others],
         "subroot", "root", F.concat("path", "group_path").alias("path"))
