@@ -31,6 +31,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` if it is missing, so that a stream can watch it before the first file comes."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def fresh_path(base: str, name: str) -> str:
     """A folder below ``base`` that no earlier attempt used."""
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -1,4 +1,4 @@
-"""Streaming forms of the jobs over a growing run log.
+"""Streaming forms of the jobs over growing run logs.
 
 Each class owns a folder with its checkpoints and tables and exposes
 ``start()`` (one run of the streaming queries, by default until the files
@@ -7,14 +7,14 @@ folder resumes from the checkpoints.
 
 - :class:`BufferStream`: stage buffers in checkpointed state, rows forwarded
   to a discarding sink; the state is read back as a table.
-- :class:`FirstSeenStream`: first-seen stamping; each micro-batch appends new
-  (scope, seq) entries to a durable, insert-only ledger before it emits the
-  stamped rows, so a time once written never changes, also when a failed
-  micro-batch is replayed.
-- :class:`LatencyStream`: per-ack latency as acks stream in, against a ledger.
-- :class:`RoutedJobStream`: the main job: ledger stream, buffer stream and
-  record stream over the same log.
+- :class:`FirstSeenStream`: first-seen times of emissions and latencies of acks. New
+  ledger entries and stamped rows are committed together, micro-batch by micro-batch.
+- :class:`LiveRuns`: the main and keyed job for all runs, also those that are submitted
+  with their savepoints while the streams run.
 - :func:`throughput_per_minute`: windowed counts with a watermark.
+
+Logs, savepoints and submitted runs are folders of Parquet files that grow. The cost of a
+micro-batch follows its own rows: lookups are in keyed state, not in tables.
 """
 
 from __future__ import annotations
@@ -25,16 +25,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventrail import schemas as S
-from eventrail.functions import ledger as L
 from eventrail.functions import records as R
 from eventrail.functions import routing as RT
+from eventrail.operators import buffers as B
 from eventrail.operators import events as E
 from eventrail.operators import firstseen as FS
 from eventrail.operators import runs as RU
 from eventrail.session import scratch_path
 from eventrail.sinks import record_sinks as RS
-from eventrail.sinks import tables as TB
+from eventrail.sinks.tables import ensure_folder, written
 from eventrail.streaming import buffers as SB
+from eventrail.streaming import firstseen as SF
+from eventrail.streaming.settings import with_settings
 
 
 ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
@@ -67,64 +69,54 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return q
 
 
-def state_table(spark: SparkSession, checkpoint: str, settings: DataFrame,
-                stages: Sequence[int], padded: bool, batch_id: int | None = None) -> DataFrame:
-    """The buffers held in a checkpoint, as run_id, stage, part, seq, payload, copies.
+def known_runs(spark: SparkSession, runs: DataFrame | str) -> DataFrame:
+    """The runs submitted so far."""
+    return spark.read.schema(S.BENCH_RUNS).parquet(runs) if isinstance(runs, str) else runs
 
-    A buffer never holds more than its capacity, so ordering one buffer's
-    entries is bounded work.
-    """
-    parts = None
-    for s in stages:
-        st = SB.read_state_variable(spark, checkpoint, SB.state_name(s),
-                                    batch_id=batch_id).select(
-            F.col("key.run_id").alias("run_id"), F.lit(s).alias("stage"),
-            F.col("key.part").cast("int").alias("part"), "list_element.*")
-        parts = st if parts is None else parts.unionByName(st)
-    cfg = settings.select("run_id", "capacities")
-    d = parts.join(cfg, "run_id").withColumn("cap", F.element_at("capacities", F.col("stage")))
-    buf = Window.partitionBy("run_id", "stage", "part")
-    oldest = F.row_number().over(buf.orderBy(F.col("seq"), F.col("prio")))
-    d = d.withColumns({"_n": F.count(F.lit(1)).over(buf), "_pos": oldest})
-    copies = (F.when(F.col("_pos") == 1, F.col("cap") - F.col("_n") + 1).otherwise(1)
-              if padded else F.lit(1))
-    return d.select("run_id", F.col("stage").cast("int"), "part", "seq", "payload",
-                    copies.cast("bigint").alias("copies"))
+
+def streamed_runs(spark: SparkSession, runs: DataFrame | str) -> DataFrame:
+    """A table of runs as it is, a folder of submitted runs as a stream."""
+    return file_stream(spark, runs, S.BENCH_RUNS) if isinstance(runs, str) else runs
 
 
 class BufferStream:
-    """Stage buffers of the main job (``routed``) or the keyed job (``keyed``) as a stream."""
+    """Stage buffers of the valid runs of ``jobs`` as a stream.
 
-    def __init__(self, spark: SparkSession, runs: DataFrame, savepoints: DataFrame,
-                 source: str, folder: str | None = None, job: str = RU.ROUTED,
-                 stages: Sequence[int] = (1, 2, 3, 4, 5)):
-        self.spark, self.source, self.job = spark, source, job
-        self.folder = folder or scratch_path(spark, f"{job}-buffer-stream")
-        self.settings = RU.valid_runs_of(runs, job)
-        self.savepoints = savepoints
-        self.stages = list(stages)
+    ``runs`` is the table of submitted runs, or the path of the folder where they arrive.
+    ``emissions`` and ``savepoints`` are folders of log files.
+    """
+
+    def __init__(self, spark: SparkSession, runs: DataFrame | str, emissions: str,
+                 savepoints: str | None = None, folder: str | None = None,
+                 jobs: Sequence[str] = (RU.ROUTED,), stages: Sequence[int] = B.ALL_STAGES,
+                 spare: int = SB.SPARE_ENTRIES):
+        self.spark, self.runs = spark, runs
+        self.emissions, self.savepoints = emissions, savepoints
+        self.folder = folder or scratch_path(spark, "buffer-stream")
+        self.jobs, self.stages, self.spare = tuple(jobs), tuple(stages), spare
 
     @property
     def checkpoint(self) -> str:
         return f"{self.folder}/checkpoint"
 
     def forwarded(self) -> DataFrame:
-        """The emission stream passed through every buffer, unchanged."""
-        s = file_stream(self.spark, self.source, S.EMISSIONS)
-        s = s.join(self.settings.select("run_id"), "run_id", "left_semi")
-        seq, p = F.col("seq"), F.col("parallelism")
-        if self.job == RU.KEYED:
-            return SB.buffered(s, self.settings, self.savepoints, ["run_id", "part"],
-                               F.col("instance"), self.stages)
-        first = [st for st in self.stages if st not in RT.BLOCK_STAGES]
-        second = [st for st in self.stages if st in RT.BLOCK_STAGES]
-        if first:
-            s = SB.buffered(s, self.settings, self.savepoints, ["run_id", "part"],
-                            RT.modulo_part(seq, p), first)
-        if second:
-            s = SB.buffered(s, self.settings, self.savepoints, ["run_id", "part"],
-                            RT.block_part(seq, p), second)
-        return s
+        """The emission log passed through every buffer, unchanged."""
+        spark = self.spark
+        rows = SB.as_rows(file_stream(spark, self.emissions, S.EMISSIONS), SB.EVENT,
+                          logged_us=F.unix_micros("logged_at"))
+        if self.savepoints:
+            rows = rows.union(SB.as_rows(file_stream(spark, self.savepoints, S.SAVEPOINTS), SB.SAVED))
+        rows = with_settings(rows, SB.setting_columns(streamed_runs(spark, self.runs), self.jobs))
+        if RU.KEYED in self.jobs:
+            rows = SB.with_owners(rows)
+        # A keyed run's slot is the same at every stage, a routed run's is not.
+        routes = B.routed_routes() if RU.ROUTED in self.jobs else B.keyed_routes()
+        for route in routes:
+            stages = [s for s in route.stages if s in self.stages]
+            if stages:
+                rows = SB.buffered(rows, route.part, stages, self.spare)
+        events = rows.filter(F.col("kind").isin(SB.EVENT, SB.REPLACED))
+        return events.withColumn("logged_at", F.timestamp_micros("logged_us")).select(*S.EMISSIONS.names)
 
     def start(self, available_now: bool = True):
         """Process the log files present (or keep running); the rows are discarded."""
@@ -144,162 +136,151 @@ class BufferStream:
         return max(ids) if ids else None
 
     def state(self, batch_id: int | None = None) -> DataFrame:
-        """The buffers as of ``batch_id`` (default: the last committed micro-batch)."""
-        t = state_table(self.spark, self.checkpoint, self.settings, self.stages,
-                        padded=self.job == RU.ROUTED, batch_id=batch_id)
-        if self.job == RU.KEYED:
-            return t.select("run_id", "stage", F.col("part").alias("key"), "seq", "payload")
-        return t
+        """The buffers as of ``batch_id`` (default: the last committed micro-batch).
+
+        Columns: run_id, stage, part, seq, payload, copies. Ordering the entries of one
+        buffer is bounded work, as it holds little more than its capacity. A keyed buffer
+        that lost more numbers than it had spare entries is completed from the log, which
+        therefore has to be drained; of an earlier micro-batch it has the entries it held.
+        """
+        spark, held = self.spark, None
+        for s in self.stages:
+            stage = SB.read_state_variable(spark, self.checkpoint, f"stage{s}", batch_id=batch_id).select(
+                F.col("key.run").alias("run_id"), F.lit(s).alias("stage"), F.col("key.part").alias("part"),
+                "list_element.*")
+            held = stage if held is None else held.unionByName(stage)
+        runs = known_runs(spark, self.runs)
+        settings = RU.valid_runs_of(runs, *self.jobs).select("run_id", "job", "capacities")
+        buffer = Window.partitionBy("run_id", "stage", "part")
+        held = (held.join(settings, "run_id").withColumn("cap", F.element_at("capacities", F.col("stage")))
+                .withColumn("rank", F.row_number().over(buffer.orderBy("dropped", F.desc("seq"), F.desc("prio"))))
+                .withColumn("n", F.count(F.when(~F.col("dropped"), 1)).over(buffer)))
+        padding = (F.col("job") == RU.ROUTED) & (F.col("rank") == F.col("n")) & (F.col("n") <= F.col("cap"))
+        state = held.filter(~F.col("dropped") & (F.col("rank") <= F.col("cap"))).select(
+            "run_id", F.col("stage").cast("int"), F.col("part").cast("int"), "seq", "payload",
+            F.when(padding, F.col("cap") - F.col("n") + 1).otherwise(1).cast("bigint").alias("copies"))
+        if RU.KEYED not in self.jobs or batch_id is not None:
+            return state
+        short = held.filter(F.col("dropped") & (F.col("n") < F.col("cap"))).select("run_id", "stage", "part")
+        short = written(short, "short-buffers")
+        if short.isEmpty():
+            return state
+        saved = (spark.read.schema(S.SAVEPOINTS).parquet(self.savepoints) if self.savepoints
+                 else spark.createDataFrame([], S.SAVEPOINTS))
+        whole = B.keyed_stage_state(runs.join(short, "run_id", "left_semi"),
+                                    spark.read.schema(S.EMISSIONS).parquet(self.emissions), saved,
+                                    self.stages).withColumnRenamed("key", "part")
+        slot = ["run_id", "stage", "part"]
+        return state.join(short, slot, "left_anti").unionByName(
+            whole.join(short, slot, "left_semi").withColumn("copies", F.lit(1).cast("bigint")))
 
 
-def _batch_ledger_entries(batch: DataFrame, runs: DataFrame) -> DataFrame:
-    scoped = FS.scoped_emissions(batch, runs)
-    return FS.earliest_emissions(scoped).select(
-        "scope", "seq", F.col("run_first_ms").alias("first_ms"), "origin_run_id",
-        F.lit("run").alias("source"))
+class FirstSeenStream:
+    """First-seen times of emissions and, if there is an ack log, the latencies of acks.
 
+    A time once written never changes: new entries of the ledger are committed to the
+    result table by the same micro-batch as the rows they stamp, and a micro-batch that
+    failed is replayed from the state it began with.
 
-class FirstSeenStream:
-    """First-seen stamping over the emission stream with a durable, insert-only ledger."""
+    ``known`` (scope, seq, first_ms) is the ledger at the start. If it is ``complete``,
+    no emission log is needed.
+    """
 
-    def __init__(self, spark: SparkSession, runs: DataFrame, dump: DataFrame, source: str,
-                 folder: str | None = None, jobs: Sequence[str] = RU.WITH_SINK):
-        self.spark, self.runs, self.dump, self.source = spark, runs, dump, source
+    def __init__(self, spark: SparkSession, runs: DataFrame | str, known: DataFrame,
+                 emissions: str | None = None, acks: str | None = None, folder: str | None = None):
+        self.spark, self.runs, self.known = spark, runs, known
+        self.emissions, self.acks = emissions, acks
         self.folder = folder or scratch_path(spark, "first-seen-stream")
-        self.jobs = tuple(jobs)
 
     @property
-    def ledger_path(self) -> str:
-        return f"{self.folder}/ledger"
-
-    def seed(self) -> None:
-        """Canonical dump entries go in first; insert-only, so reseeding adds nothing."""
-        entries = FS.scoped_dump(self.dump).select(
-            "scope", "seq", F.col("dump_ms").alias("first_ms"),
-            F.lit(None).cast("bigint").alias("origin_run_id"), F.lit("dump").alias("source"))
-        TB.append_new(self.spark, entries, self.ledger_path, FS.SCOPE_KEY)
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        TB.append_new(spark, _batch_ledger_entries(batch, self.runs), self.ledger_path,
-                      FS.SCOPE_KEY)
-        ledger = spark.read.parquet(self.ledger_path).select("scope", "seq", "first_ms")
-        wanted = self.runs.filter(F.col("job").isin(*self.jobs)).select("run_id", "ledger")
-        stamped = (E.distinct_emissions(batch).join(wanted, "run_id")
-                   .withColumn("scope", L.scope_of_run(F.col("ledger"), F.col("run_id")))
-                   .join(ledger, FS.SCOPE_KEY, "left")
-                   .select("run_id", "seq", "incarnation", "first_ms"))
-        TB.append_new(spark, stamped, f"{self.folder}/stamped", E.EMISSION_KEY)
+    def table(self) -> str:
+        return f"{self.folder}/stamped"
 
     def start(self, available_now: bool = True):
-        self.seed()
-        s = file_stream(self.spark, self.source, S.EMISSIONS)
-        return _run(s.writeStream.foreachBatch(self._process), f"{self.folder}/checkpoint",
-                    available_now)
-
-    def stamped(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/stamped")
+        use_rocksdb_state(self.spark)
+        logs = [(self.emissions, S.EMISSIONS, SF.EMITTED, "clock_ms"),
+                (self.acks, S.SINK_ACKS, SF.ACKED, "sink_ms")]
+        rows = None
+        for path, schema, kind, at_ms in logs:
+            if path:
+                log = SF.timed_rows(file_stream(self.spark, path, schema), kind, at_ms)
+                rows = log if rows is None else rows.union(log)
+        out = SF.stamped(rows, streamed_runs(self.spark, self.runs), self.known,
+                         complete=self.emissions is None)
+        return _run(out.writeStream.format("parquet").partitionBy("kind").option("path", self.table),
+                    f"{self.folder}/checkpoint", available_now)
+
+    def _rows(self, kind: str) -> DataFrame:
+        return self.spark.read.schema(SF.STAMPED).parquet(self.table).filter(F.col("kind") == kind)
+
+    def stamped(self, jobs: Sequence[str] = RU.WITH_SINK) -> DataFrame:
+        """Each emission of runs of ``jobs`` once: run_id, seq, incarnation, first_ms."""
+        return self._rows(SF.EMITTED).filter(F.col("job").isin(*jobs)).select(*E.EMISSION_KEY, "first_ms")
 
     def ledger(self) -> DataFrame:
-        return self.spark.read.parquet(self.ledger_path)
-
-
-class LatencyStream:
-    """Per-ack latency as acks stream in, against a first-seen ledger table."""
-
-    def __init__(self, spark: SparkSession, runs: DataFrame, ledger: DataFrame, source: str,
-                 folder: str | None = None, jobs: Sequence[str] = RU.WITH_SINK,
-                 valid_only: bool = False):
-        self.spark, self.source, self.ledger = spark, source, ledger
-        self.folder = folder or scratch_path(spark, "latency-stream")
-        resolved = RU.resolve_runs(runs).filter(F.col("job").isin(*jobs))
-        self.settings = resolved.filter("valid") if valid_only else resolved
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        a = (batch.join(self.settings.select("run_id", "ledger", "publish_topic"), "run_id")
-             .withColumn("scope", L.scope_of_run(F.col("ledger"), F.col("run_id")))
-             .dropDuplicates(E.EMISSION_KEY))
-        out = a.join(self.ledger.select("scope", "seq", "first_ms"), FS.SCOPE_KEY, "left")
-        latency_ms = F.col("sink_ms") - F.col("first_ms")
-        rows = out.select(*E.EMISSION_KEY, "first_ms", "sink_ms",
-                          F.col("publish_topic").alias("topic"), latency_ms.alias("latency_ms"),
-                          R.scaled_latency(latency_ms).alias("latency"))
-        TB.append_new(spark, rows, f"{self.folder}/latency", E.EMISSION_KEY)
-
-    def start(self, available_now: bool = True):
-        s = file_stream(self.spark, self.source, S.SINK_ACKS)
-        return _run(s.writeStream.foreachBatch(self._process), f"{self.folder}/checkpoint",
-                    available_now)
-
-    def latencies(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/latency")
-
-
-class RoutedJobStream:
-    """The main job as streaming queries: ledger first, then buffers, then records.
-
-    Records are published at least once (to Kafka when reachable, else to
-    ``<folder>/published``); the record table is insert-only by
-    (run_id, seq, incarnation), so a replayed micro-batch adds nothing.
+        """The ledger: scope, seq, first_ms, and the run that made the entry, if one did."""
+        return (self.known.select("scope", "seq", "first_ms", F.lit(None).cast("bigint").alias("origin_run_id"))
+                .unionByName(self._rows(SF.ENTERED).select("scope", "seq", "first_ms",
+                                                           F.col("run_id").alias("origin_run_id"))))
+
+    def latencies(self, jobs: Sequence[str] = RU.WITH_SINK) -> DataFrame:
+        """Each ack of runs of ``jobs`` whose event has a first-seen time, or each if the ledger is complete."""
+        latency_ms = F.col("at_ms") - F.col("first_ms")
+        return self._rows(SF.ACKED).filter(F.col("job").isin(*jobs)).select(
+            *E.EMISSION_KEY, "first_ms", F.col("at_ms").alias("sink_ms"), "topic",
+            latency_ms.alias("latency_ms"), R.scaled_latency(latency_ms).alias("latency"))
+
+
+def output_records(stamped: DataFrame) -> DataFrame:
+    """The records of the main job among the rows of a :class:`FirstSeenStream`'s table."""
+    latency_ms = F.col("at_ms") - F.col("first_ms")
+    return (stamped.filter((F.col("kind") == SF.ACKED) & F.col("valid") & (F.col("job") == RU.ROUTED)
+                           & F.col("at_ms").isNotNull())
+            .select(*E.EMISSION_KEY, "topic", latency_ms.alias("latency_ms"),
+                    R.record_text(F.col("seq"), latency_ms).alias("value")))
+
+
+class LiveRuns:
+    """Runs served by streams that don't restart for them: ledger, records and stage buffers.
+
+    ``runs`` is a table, or the path of the folder where submitted runs arrive; then runs
+    may come at any time, also after their events, acks and savepoints. Records are published
+    at least once, after their ledger entries are committed: to Kafka when reachable, else
+    to ``<folder>/published``. ``producer_options`` are Kafka producer settings.
     """
 
-    def __init__(self, spark: SparkSession, runs: DataFrame, dump: DataFrame,
-                 savepoints: DataFrame, emission_source: str, ack_source: str,
-                 folder: str | None = None, bootstrap_servers: str | None = None):
-        self.spark = spark
-        self.folder = folder or scratch_path(spark, "routed-job-stream")
-        self.runs = runs
-        self.first_seen = FirstSeenStream(spark, runs, dump, emission_source,
-                                          f"{self.folder}/first-seen")
-        self.buffers = BufferStream(spark, runs, savepoints, emission_source,
-                                    f"{self.folder}/buffers")
-        self.ack_source = ack_source
-        self.bootstrap_servers = bootstrap_servers
-        self.settings = RU.valid_runs_of(runs, RU.ROUTED)
-
-    def _records(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        ledger = spark.read.parquet(self.first_seen.ledger_path).select("scope", "seq", "first_ms")
-        pending = batch.filter(F.col("sink_ms").isNotNull()).select(*E.EMISSION_KEY, "sink_ms")
-        # Acks still waiting for their first-seen time: each attempt writes a
-        # fresh folder and then appends its path; the latest path counts.
-        commits = f"{self.folder}/deferred-commits"
-        if TB.table_exists(spark, commits):
-            last = spark.read.parquet(commits).orderBy(F.col("written_us").desc()).first()
-            pending = pending.unionByName(spark.read.parquet(last["path"]))
-        a = (pending.join(self.settings.select("run_id", "ledger", "publish_topic"), "run_id")
-             .withColumn("scope", L.scope_of_run(F.col("ledger"), F.col("run_id")))
-             .dropDuplicates(E.EMISSION_KEY)
-             .join(ledger, FS.SCOPE_KEY, "left"))
-        waiting = TB.write_new(a.filter(F.col("first_ms").isNull()).select(*E.EMISSION_KEY, "sink_ms"),
-                               TB.fresh_path(f"{self.folder}/deferred", f"batch{batch_id}"))
-        latency_ms = F.col("sink_ms") - F.col("first_ms")
-        recs = a.filter(F.col("first_ms").isNotNull()).select(
-            *E.EMISSION_KEY, F.col("publish_topic").alias("topic"), latency_ms.alias("latency_ms"),
-            R.record_text(F.col("seq"), latency_ms).alias("value"),
-            F.lit(batch_id).cast("bigint").alias("batch"))
-        TB.append_new(spark, recs, f"{self.folder}/records", E.EMISSION_KEY)
-        spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch"),
-                              F.lit(waiting).alias("path"),
-                              F.unix_micros(F.current_timestamp()).alias("written_us")
-                              ).write.mode("append").parquet(commits)
-        new = (spark.read.parquet(f"{self.folder}/records").filter(F.col("batch") == batch_id)
-               .select("topic", F.lit(None).cast("binary").alias("key"),
-                       R.record_bytes(F.col("value")).alias("value")))
-        RS.publish(new, f"{self.folder}/published", self.bootstrap_servers)
-
-    def start(self, available_now: bool = True) -> None:
-        """Drain the log in order: first-seen times, then buffers, then records."""
-        self.first_seen.start(available_now)
-        self.buffers.start(available_now)
-        acks = file_stream(self.spark, self.ack_source, S.SINK_ACKS)
-        _run(acks.writeStream.foreachBatch(self._records), f"{self.folder}/records-checkpoint",
-             available_now)
+    def __init__(self, spark: SparkSession, runs: DataFrame | str, dump: DataFrame, emissions: str,
+                 acks: str, savepoints: str, folder: str | None = None,
+                 jobs: Sequence[str] = (RU.ROUTED, RU.KEYED), bootstrap_servers: str | None = None,
+                 producer_options: dict[str, str] | None = None):
+        self.spark, self.runs = spark, runs
+        self.folder = folder or scratch_path(spark, "live-runs")
+        known = FS.scoped_dump(dump).withColumnRenamed("dump_ms", "first_ms")
+        self.first_seen = FirstSeenStream(spark, runs, known, emissions, acks, f"{self.folder}/first-seen")
+        self.buffers = BufferStream(spark, runs, emissions, savepoints, f"{self.folder}/buffers", jobs)
+        self.bootstrap_servers, self.producer_options = bootstrap_servers, producer_options
+
+    def _publish(self, batch: DataFrame, batch_id: int) -> None:
+        RS.publish(batch, f"{self.folder}/published", self.bootstrap_servers, self.producer_options)
+
+    def start(self, available_now: bool = True) -> list:
+        """Stamp and keep, then publish; returns the streaming queries."""
+        queries = [self.first_seen.start(available_now), self.buffers.start(available_now)]
+        ensure_folder(self.spark, self.first_seen.table)
+        stamped = self.spark.readStream.schema(SF.STAMPED).parquet(self.first_seen.table)
+        records = output_records(stamped).select("topic", F.lit(None).cast("binary").alias("key"),
+                                                 R.record_bytes(F.col("value")).alias("value"))
+        queries.append(_run(records.writeStream.foreachBatch(self._publish),
+                            f"{self.folder}/publish-checkpoint", available_now))
+        return queries
 
     def records(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/records").select(
-            "run_id", "seq", "incarnation", "topic", "latency_ms", "value")
+        """One record for each delivered event: run_id, seq, incarnation, topic, latency_ms, value."""
+        return output_records(self.spark.read.schema(SF.STAMPED).parquet(self.first_seen.table))
+
+    def rejected(self) -> DataFrame:
+        """Runs with invalid settings, which are not served, and the reason."""
+        return RU.quarantined_runs(known_runs(self.spark, self.runs))
 
     def stage_state(self) -> DataFrame:
         return self.buffers.state()

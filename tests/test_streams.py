@@ -4,9 +4,15 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from eventrail import schemas as S
 from eventrail.operators import buffers as B
 from eventrail.operators import firstseen as FS
+from eventrail.operators import latency as LA
+from eventrail.operators import runs as RU
+from eventrail.plans import jobs as J
+from eventrail.sinks.tables import ensure_folder
 from eventrail.streaming import jobs as SJ
 from eventrail.tables import RunLogs
 
@@ -28,44 +34,112 @@ def _stage(root, table, folder, chunks=3):
 
 
 def _rows(df, cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)
 
 
-def test_keyed_job_stream_with_a_restart_equals_the_batch_job(spark, sf001):
+def test_late_runs_with_savepoints_end_like_the_batch_jobs(spark, sf001):
+    """Events, acks and savepoints of all runs come first, the runs' settings last."""
     t = RunLogs(spark, sf001)
-    folder = tempfile.mkdtemp(prefix="keyed-stream-")
-    src, release = _stage(sf001, "emissions", folder)
-    job = SJ.BufferStream(spark, t.runs, t.savepoints, src, f"{folder}/job", job="keyed")
-    release(0, 1)
+    folder = tempfile.mkdtemp(prefix="live-runs-")
+    logs = {name: _stage(sf001, name, folder, 2)
+            for name in ("bench_runs", "emissions", "sink_acks", "savepoints")}
+    job = SJ.LiveRuns(spark, logs["bench_runs"][0], t.ledger_dump, logs["emissions"][0], logs["sink_acks"][0],
+                      logs["savepoints"][0], f"{folder}/job")
+    for name in ("emissions", "sink_acks", "savepoints"):
+        logs[name][1](0, 2)
+    logs["bench_runs"][1](0, 1)
     job.start()
-    release(1, 3)
+    served = {r.run_id for r in job.stage_state().select("run_id").distinct().collect()}
+    logs["bench_runs"][1](1, 2)
     job.start()
-    cols = ["run_id", "stage", "key", "seq", "payload"]
-    assert _rows(job.state(), cols) == _rows(
-        B.keyed_stage_state(t.runs, t.emissions, t.savepoints), cols)
 
-
-def test_routed_buffer_stream_with_a_restart_equals_the_batch_state(spark, sf001):
+    routed = B.routed_stage_state(t.runs, t.emissions, t.savepoints)
+    keyed = B.keyed_stage_state(t.runs, t.emissions, t.savepoints).withColumnRenamed("key", "part")
+    both = routed.unionByName(keyed.withColumn("copies", F.lit(1).cast("bigint")))
+    assert served < {r.run_id for r in both.select("run_id").distinct().collect()}
+    assert _rows(job.stage_state(), B.STATE_COLUMNS) == _rows(both, B.STATE_COLUMNS)
+
+    # First writes may differ from the batch result only in their time.
+    cols = ["run_id", "seq", "incarnation", "topic"]
+    records = _rows(job.records(), cols)
+    assert records == _rows(J.routed_job(spark, sf001), cols)
+    published = spark.read.parquet(f"{folder}/job/published")
+    assert published.count() >= len(records)
+    assert {bytes(r.value) for r in published.select("value").collect()} == {
+        r.value.encode() for r in job.records().select("value").collect()}
+    assert _rows(job.rejected(), ["run_id", "reason"]) == _rows(RU.quarantined_runs(t.runs), ["run_id", "reason"])
+
+
+def _emissions(spark, path, rows):
+    frame = spark.createDataFrame([(1, seq, inc, instance, f"{seq}/{inc}", 0, None)
+                                   for seq, inc, instance in rows], S.EMISSIONS)
+    frame.coalesce(1).write.mode("append").parquet(path)
+
+
+def test_numbers_that_move_to_another_key_leave_gaps_that_are_filled(spark):
+    """A buffer of 1,024 entries loses 30 numbers: from spare entries, or from the log without any."""
+    folder = tempfile.mkdtemp(prefix="moved-numbers-")
+    runs = spark.createDataFrame([(1, "keyed", None, None, 1, "100,0,0,0,0", 2, None, None, None, None)],
+                                 S.BENCH_RUNS)
+    source = f"{folder}/emissions"
+    jobs = [SJ.BufferStream(spark, runs, source, folder=f"{folder}/job{spare}", jobs=("keyed",), stages=(1,),
+                            spare=spare) for spare in (0, 20, 100)]
+    _emissions(spark, source, [(seq, 0, seq % 2) for seq in range(2_400)])
+    for job in jobs:
+        job.start()
+    _emissions(spark, source, [(seq, 1, 1) for seq in range(2_300, 2_360)])
+    columns = ["run_id", "stage", "key", "seq", "payload"]
+    saved = spark.createDataFrame([], S.SAVEPOINTS)
+    expected = _rows(B.keyed_stage_state(runs, spark.read.parquet(source), saved, (1,)), columns)
+    assert len(expected) == 2 * 1_024
+    for job in jobs:
+        job.start()
+        assert _rows(job.state().withColumnRenamed("part", "key"), columns) == expected
+
+
+def test_first_seen_times_never_change_and_copies_are_stamped_once(spark, sf001):
     t = RunLogs(spark, sf001)
-    folder = tempfile.mkdtemp(prefix="routed-stream-")
+    folder = tempfile.mkdtemp(prefix="first-seen-")
     src, release = _stage(sf001, "emissions", folder)
-    job = SJ.BufferStream(spark, t.runs, t.savepoints, src, f"{folder}/job")
-    release(0, 2)
+    dump = FS.scoped_dump(t.ledger_dump).withColumnRenamed("dump_ms", "first_ms")
+    job = SJ.FirstSeenStream(spark, t.runs, dump, src, folder=f"{folder}/job")
+    cols = ["run_id", "seq", "incarnation", "first_ms"]
+    release(0, 1)
     job.start()
-    release(2, 3)
+    before = _rows(job.stamped(), cols)
+    release(0, 3)
+    job.start()
+    after = _rows(job.stamped(), cols)
+    assert set(before) < set(after)
+    keys = [r[:3] for r in after]
+    assert set(keys) == {r[:3] for r in _rows(FS.first_seen_time(t.emissions, t.runs, t.ledger_dump), cols)}
+    assert len(keys) == len(set(keys))
+    ledger = job.ledger()
+    assert ledger.count() == ledger.select("scope", "seq").distinct().count()
+
+
+def test_acks_wait_for_their_event_without_a_later_ack(spark):
+    folder = tempfile.mkdtemp(prefix="early-acks-")
+    runs = spark.createDataFrame([(1, "routed", None, None, 1, None, 2, None, None, None, None)], S.BENCH_RUNS)
+    known = spark.createDataFrame([], "scope string, seq bigint, first_ms bigint")
+    acks, emissions = f"{folder}/acks", f"{folder}/emissions"
+    spark.createDataFrame([(1, 7, 0, 500, 0, 0), (1, 8, 0, None, 0, 1)], S.SINK_ACKS).write.parquet(acks)
+    ensure_folder(spark, emissions)
+    job = SJ.FirstSeenStream(spark, runs, known, emissions, acks, f"{folder}/job")
+    job.start()
+    spark.createDataFrame([(1, seq, 0, 0, None, 100, None) for seq in (7, 8, 9)], S.EMISSIONS).write.mode(
+        "append").parquet(emissions)
     job.start()
-    assert _rows(job.state(), B.STATE_COLUMNS) == _rows(
-        B.routed_stage_state(t.runs, t.emissions, t.savepoints), B.STATE_COLUMNS)
+    assert _rows(job.latencies(), ["seq", "first_ms", "latency_ms"]) == [(7, 100, 400), (8, 100, None)]
 
 
 def test_latency_stream_with_a_restart_equals_batch_latency(spark, sf001):
-    from eventrail.operators import latency as LA
     t = RunLogs(spark, sf001)
     folder = tempfile.mkdtemp(prefix="latency-stream-")
     src, release = _stage(sf001, "sink_acks", folder)
     scoped = FS.scoped_emissions(t.emissions, t.runs)
     ledger = FS.attach_first_seen(scoped.select("scope", "seq").distinct(), scoped, t.ledger_dump)
-    job = SJ.LatencyStream(spark, t.runs, ledger, src, f"{folder}/job")
+    job = SJ.FirstSeenStream(spark, t.runs, ledger, acks=src, folder=f"{folder}/job")
     release(0, 2)
     job.start()
     release(2, 3)
