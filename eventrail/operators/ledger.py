@@ -99,3 +99,24 @@ def first_seen_inherited(runs: DataFrame, emissions: DataFrame, dump: DataFrame)
 def distinct_emissions_of(runs: DataFrame, emissions: DataFrame, *jobs: str) -> DataFrame:
     wanted = runs.filter(F.col("job").isin(*jobs)).select("run_id")
     return E.distinct_emissions(emissions.join(wanted, "run_id", "left_semi"))
+
+
+def ledger_conflicts(runs: DataFrame, emissions: DataFrame, threshold_ms: int = 300_000) -> DataFrame:
+    """Per shared ledger, numbers whose runs first emitted them more than ``threshold_ms`` apart.
+
+    A run's own first time is that of its lowest incarnation. ``clock_spread_ms`` compares
+    the times since each run's start, so that runs of different days can be compared.
+    """
+    start = F.floor(F.unix_micros("started_at") / 1_000)
+    named = runs.filter(F.col("ledger").isNotNull()).select("run_id", "ledger", start.alias("start_ms"))
+    own = (emissions.select("run_id", "seq", "incarnation", "clock_ms").join(named, "run_id")
+           .repartition(*LEDGER_KEY)
+           .groupBy(*LEDGER_KEY, "run_id", "start_ms").agg(F.min_by("clock_ms", "incarnation").alias("ms")))
+    since = F.col("ms") - F.col("start_ms")
+    return own.groupBy(*LEDGER_KEY).agg(
+        F.count(F.lit(1)).cast("bigint").alias("runs"), F.min("ms").alias("min_ms"), F.max("ms").alias("max_ms"),
+        F.min_by("run_id", F.struct("ms", "run_id")).alias("min_run_id"),
+        F.min_by("run_id", F.struct(-F.col("ms"), "run_id")).alias("max_run_id"),
+        (F.max("ms") - F.min("ms")).alias("spread_ms"),
+        (F.max(since) - F.min(since)).cast("bigint").alias("clock_spread_ms"),
+    ).filter((F.col("runs") >= 2) & (F.col("spread_ms") > threshold_ms))

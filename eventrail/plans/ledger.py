@@ -64,3 +64,9 @@ def ledger_upsert(spark: SparkSession, root: str, ledger_path: str | None = None
     TB.append_new(spark, candidates, path, LG.LEDGER_KEY)
     return TB.read_back(spark, path).select(
         "ledger", "seq", "first_ms", "source", F.col("run_id").cast("bigint"))
+
+
+def ledger_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Numbers whose runs disagree by over five minutes on when a shared ledger first saw them."""
+    t = RunLogs(spark, root)
+    return LG.ledger_conflicts(t.runs, t.emissions)

@@ -64,6 +64,14 @@ CONSUMED_RECORDS = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
+CONSUMER_LOG = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("kafka_offset", T.LongType()),
+    T.StructField("read_ms", T.LongType()),
+])
+
 EVENTS = T.StructType([
     T.StructField("event_id", T.LongType()),
     T.StructField("ts", T.TimestampNTZType()),
@@ -80,5 +88,6 @@ TABLES = {
     "ledger_dump": LEDGER_DUMP,
     "savepoints": SAVEPOINTS,
     "consumed_records": CONSUMED_RECORDS,
+    "consumer_log": CONSUMER_LOG,
     "events": EVENTS,
 }

@@ -60,7 +60,8 @@ def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1
             .parquet(path))
 
 
-def _run(query_builder, checkpoint: str, available_now: bool = True):
+def run_query(query_builder, checkpoint: str, available_now: bool = True):
+    """Start a query on ``checkpoint``; with ``available_now`` wait until its sources are drained."""
     w = query_builder.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
     q = w.start()
@@ -121,7 +122,7 @@ class BufferStream:
     def start(self, available_now: bool = True):
         """Process the log files present (or keep running); the rows are discarded."""
         use_rocksdb_state(self.spark)
-        return _run(self.forwarded().writeStream.format("noop"), self.checkpoint, available_now)
+        return run_query(self.forwarded().writeStream.format("noop"), self.checkpoint, available_now)
 
     def last_batch(self) -> int | None:
         """The id of the last micro-batch committed to the checkpoint."""
@@ -207,7 +208,7 @@ class FirstSeenStream:
                 rows = log if rows is None else rows.union(log)
         out = SF.stamped(rows, streamed_runs(self.spark, self.runs), self.known,
                          complete=self.emissions is None)
-        return _run(out.writeStream.format("parquet").partitionBy("kind").option("path", self.table),
+        return run_query(out.writeStream.format("parquet").partitionBy("kind").option("path", self.table),
                     f"{self.folder}/checkpoint", available_now)
 
     def _rows(self, kind: str) -> DataFrame:
@@ -270,7 +271,7 @@ class LiveRuns:
         stamped = self.spark.readStream.schema(SF.STAMPED).parquet(self.first_seen.table)
         records = output_records(stamped).select("topic", F.lit(None).cast("binary").alias("key"),
                                                  R.record_bytes(F.col("value")).alias("value"))
-        queries.append(_run(records.writeStream.foreachBatch(self._publish),
+        queries.append(run_query(records.writeStream.foreachBatch(self._publish),
                             f"{self.folder}/publish-checkpoint", available_now))
         return queries
 

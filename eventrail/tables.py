@@ -50,6 +50,10 @@ class RunLogs:
     def consumed(self) -> DataFrame:
         return self._read("consumed_records")
 
+    @property
+    def consumer_log(self) -> DataFrame:
+        return self._read("consumer_log")
+
     @property
     def events(self) -> DataFrame:
         return self._read("events")

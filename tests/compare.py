@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 PROJECT_TABLES = ["bench_runs", "emissions", "sink_acks", "ledger_dump", "savepoints",
-                  "consumed_records", "events"]
+                  "consumed_records", "consumer_log", "events"]
 
 
 def data_root(sf: str) -> str:
