@@ -54,8 +54,10 @@ GIVEN_NAMES = {
 # Endings of made-up given names.
 GIVEN_ENDINGS = {("latin", "f"): "na", ("latin", "m"): "do", ("cyrillic", "f"): "на", ("cyrillic", "m"): "ян"}
 
-# Syllables of made-up names.
+# First consonants, vowels and last consonants of the syllables of made-up names.
 SYLLABLES = {
-    "latin": "ba bel cor dan del fen gar hal kem lan lor mar mel nor pel ran ros sel tan tor val ver wen".split(),
-    "cyrillic": "ба вел гор дан зим кар лев мор нер пол рад сол тар фед шев".split(),
+    "latin": ("b br d dr f fl g gr h k kl l m n p r s st t tr v w".split(), "a e i o u".split(),
+              "l m n r s t x ld nd ng rn sk".split()),
+    "cyrillic": ("б бр в г гр д др ж з к кр л м н п р с ст т ф х ш".split(), "а е и о у".split(),
+                 "в з к л м н р с т ль нд рт".split()),
 }

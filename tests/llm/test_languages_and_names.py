@@ -3,8 +3,10 @@
 import os
 import re
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from eventrail.llm import langid, surrogates
+from eventrail.llm import circles, langid, surrogates
 from eventrail.llm.common import read_corpus
 from eventrail.llm.queries import document_languages
 from tests.llm.rows import documents, odd_rows
@@ -67,7 +69,7 @@ def test_surrogates_are_consistent_and_distinct(spark):
     card = re.search(r"card ([\d ]+)$", got[1])[1]
     assert re.fullmatch(r"\d{4}( \d{4}){3}", card)
     digits = card.replace(" ", "")
-    assert surrogates._check_digit(digits[:-1]) == digits[-1]
+    assert surrogates._is_card(digits)
     assert len({got[k].split()[1] for k in range(7, 307)}) == 300
     assert len({got[k].split()[-1] for k in range(7, 307)}) == 300
 
@@ -113,6 +115,33 @@ def test_unlisted_given_names_have_different_surrogates(spark):
             "na" if title == "Frau" else "do")
 
 
+def test_texts_of_a_form_never_share_a_replacement():
+    for size in (1, 2, 3, 10, 26, 1_000):
+        circle = [circles.next_number(i, size, b"key") for i in range(size)]
+        assert sorted(circle) == list(range(size)) and (size == 1 or all(i != x for i, x in enumerate(circle)))
+    # All social security numbers of one area, and a short secret in every spelling; made up for the test.
+    numbers = [f"5550{i:03d}" for i in range(1_000)]
+    assert len({surrogates.surrogate("number", n, b"key") for n in numbers}) == 1_000
+    for spellings in (["=====" + c for c in "abcdefghijklmnopqrstuvwxyz"], [f"{i:02x}-___" for i in range(256)]):
+        new = [surrogates.surrogate("secret", s, b"key") for s in spellings]
+        assert len(set(new)) == len(spellings) and all(a != b for a, b in zip(new, spellings))
+    assert re.fullmatch(r"[а-џ.]+@[a-z]+\.ru", surrogates.surrogate("email", "иван.петров@почта.ru".replace(
+        "почта", "mail"), b"key"))
+
+
+def test_values_to_fill_in_and_names_in_all_latin_letters(spark):
+    # People and passwords here are made up for the test.
+    texts = ["Password: ________", "token = ======", "Mr Jan Dvořák and Herr Łukasz Nowak", "Frau Şule Yıldız",
+             "secret=a_____", "Mr Đặng Văn Lâm"]
+    docs = documents(spark, [(i, t, *"ab", 0, *"xxxxx") for i, t in enumerate(texts)])
+    docs = docs.withColumns({"key": F.lit(1), "later": F.lit("x"), "row": F.lit(2.5)})
+    out = surrogates.pseudonymise(docs, b"key")
+    got = {r.doc_id: r.text for r in out.collect()}
+    assert out.columns == docs.columns and [got[0], got[1]] == texts[:2] and got[4] != texts[4]
+    words = set(re.findall(r"\w+", " ".join(got.values())))
+    assert not words & {"Jan", "Dvořák", "Łukasz", "Nowak", "Şule", "Yıldız", "Đặng", "Văn", "Lâm"}
+
+
 def test_pipeline_stages_on_odd_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     for rows in (odd_rows(), []):
