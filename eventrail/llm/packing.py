@@ -98,7 +98,7 @@ def _fillings(room: int, left: Counter, sizes: list[int], waste: int,
             open_nodes.append((k, free - sizes[k], [*taken, sizes[k]]))
         elif free <= waste:
             fits = any(unused(s, taken) for s in sizes[:bisect_left(sizes, free + 1)])
-            pair = any(left[a + b] for i, a in enumerate(taken) for b in taken[i + 1:])
+            pair = any(unused(a + b, taken) for i, a in enumerate(taken) for b in taken[i + 1:])
             if not fits and not pair:
                 yield taken
 

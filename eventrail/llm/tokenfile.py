@@ -1,7 +1,7 @@
 """Token ids of a corpus in ORC files, ordered by document id.
 
 One row per document: its id, its ids (ending with the end id), and where it
-starts among the file's ids. ORC stores the integers run-length encoded, in
+starts among the ids that its task wrote. ORC stores the integers run-length encoded, in
 stripes that separate tasks can read, with an index of every
 ``ROWS_PER_INDEX`` rows and a Bloom filter on the document id, so a lookup of
 a few documents skips most of a file.
@@ -91,17 +91,19 @@ def token_checksums(spark: SparkSession, path: str) -> DataFrame:
             ends = ids.offsets.to_numpy()
             crc = [zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("file", "doc_id", "file_start")),
+                [*(batch.column(c) for c in ("part", "doc_id", "file_start")),
                  pa.array(np.diff(ends).astype(np.int64)), pa.array(crc, pa.int64())],
-                names=["file", "doc_id", "file_start", "n_tokens", "ids_crc32"])
-
-    rows = read_tokens(spark, path).withColumn("file", F.col("_metadata.file_name"))
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    files = (rows.groupBy("file").agg(F.max(F.col("file_start") + F.col("n_tokens")).alias("size"))
-             .select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before")))
-    return (rows.select("file", "doc_id", "file_start", "ids")
-            .mapInArrow(checksum, "file string, doc_id long, file_start long, "
+                names=["part", "doc_id", "file_start", "n_tokens", "ids_crc32"])
+
+    # Files follow each other by the number of the task that wrote them; one task may write several.
+    rows = read_tokens(spark, path).withColumn(
+        "part", F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("long"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (rows.groupBy("part").agg(F.max(F.col("file_start") + F.col("n_tokens")).alias("size"))
+             .select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before")))
+    return (rows.select("part", "doc_id", "file_start", "ids")
+            .mapInArrow(checksum, "part long, doc_id long, file_start long, "
                                   "n_tokens long, ids_crc32 long")
-            .join(files, "file")
+            .join(parts, "part")
             .select("doc_id", (F.col("before") + F.col("file_start")).alias("start"),
                     "n_tokens", "ids_crc32"))

@@ -47,6 +47,20 @@ def test_token_files_round_trip(spark, tmp_path, whole):
     assert tokenfile.token_checksums(spark, empty).count() == 0
 
 
+def test_starts_follow_the_number_of_a_file(spark, tmp_path):
+    """Files of many tasks, of which one wrote two."""
+    rows = {"part-99999-x-c000": [(1, 0, 2), (2, 2, 1)], "part-99999-x-c001": [(3, 3, 4)],
+            "part-100000-x-c000": [(4, 0, 3)]}
+    for name, documents_ in rows.items():
+        frame = spark.createDataFrame([(i, start, n, [7] * n) for i, start, n in documents_], tokenfile.FILE_COLUMNS)
+        frame.coalesce(1).write.orc(str(tmp_path / name))
+        written = next((tmp_path / name).glob("*.orc"))
+        (tmp_path / "all").mkdir(exist_ok=True)
+        (tmp_path / "all" / f"{name}.orc").write_bytes(written.read_bytes())
+    got = tokenfile.token_checksums(spark, str(tmp_path / "all")).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.start, r.n_tokens) for r in got] == [(1, 0, 2), (2, 2, 1), (3, 3, 4), (4, 7, 3)]
+
+
 def test_packing_keeps_every_piece(spark, whole):
     got = packing.pack_pieces(packing.token_pieces(documents(spark), tokenizer_file(), 64), 64)
     rows = got.collect()
@@ -78,3 +92,29 @@ def test_bin_completion_saves_a_sequence_over_best_fit():
         found = packing.complete_bins(lengths, 50, 2_000)
         assert sorted(sum(found, [])) == sorted(lengths)
         assert max(map(sum, found)) <= 50 and len(found) <= len(packing.best_fit(lengths, 50))
+
+
+def fewest(lengths, capacity):
+    """The fewest sequences, by trying every place for every length."""
+    best = len(lengths)
+
+    def place(rest, room):
+        nonlocal best
+        if len(room) >= best:
+            return
+        if not rest:
+            best = len(room)
+            return
+        for k in {r: k for k, r in enumerate(room) if r >= rest[0]}.values():
+            place(rest[1:], [*room[:k], room[k] - rest[0], *room[k + 1:]])
+        place(rest[1:], [*room, capacity - rest[0]])
+    place(sorted(lengths, reverse=True), [])
+    return best
+
+
+def test_small_lists_take_as_few_sequences_as_possible():
+    assert len(packing.complete_bins([10, 10, 10, 8, 6, 6, 4, 3, 3], 20)) == 3
+    rng = random.Random(3)
+    for _ in range(400):
+        lengths = [rng.randint(1, 14) for _ in range(rng.randint(1, 10))]
+        assert len(packing.complete_bins(lengths, 20)) == fewest(lengths, 20), lengths
