@@ -20,11 +20,12 @@ from eventrail.llm.common import besides, quoted
 from eventrail.llm.labelled_pages import LABELLED_PAGES
 
 # Comments, elements without readable text, tags (name and attributes), declarations.
+# A quote in a tag opens a value only after an equals sign.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|noscript|template|textarea|select|button|iframe|svg|object)\b[^>]*>"
     r".*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)([^>\"']*(?:\"[^\"]*\"[^>\"']*|'[^']*'[^>\"']*)*)>"
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)>"
     r"|<[!?/a-z][^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL)
 _SPACE = re.compile(r"\s+")
 

@@ -91,3 +91,30 @@ def test_main_text_of_pages(spark):
     texts = sorted((str(r.page_id), r.text) for r in got.collect())
     whole = f"A & B\n\n{body} more text\n\nOf."
     assert texts == [("1", whole), ("1", whole), ("2", "a < b"), ("3", ""), ("4", ""), ("None", "")]
+
+
+def test_link_density_decides_inside_an_article():
+    body = "Water rose over the old bridge until the morning came and it fell again. " * 3
+    lists = "<ul><li><a href='/t'>Tweet</a></li><li><a href='/s'>Share</a></li></ul><p><a href='/n'>Next post</a></p>"
+    page = f"<article><p>{body}</p>{lists}</article><footer>Example Press</footer>"
+    assert pagetext.main_text([page]) == [body.strip()]
+    # The same blocks without links are text.
+    plain = page.replace("<a ", "<i ").replace("</a>", "</i>")
+    assert pagetext.main_text([plain]) == [f"{body.strip()}\n\nTweet\n\nShare\n\nNext post"]
+
+
+def test_an_apostrophe_in_a_tag_opens_no_quote():
+    page = "<article><p data-by=O'Neill>The bridge won't open today.</p><p title='a > b'>It's shut.</p></article>"
+    assert pagetext.main_text([page]) == ["The bridge won't open today.\n\nIt's shut."]
+
+
+def test_pages_of_an_empty_table(spark):
+    rows = spark.createDataFrame([], "page_id long, html string")
+    assert pagetext.extract_text(rows).collect() == []
+
+
+def test_long_comments_and_notices_stay_out():
+    long = "I crossed the bridge on foot and the water was high. " * 8
+    page = (f"<div class='notice'>{long}</div><div class='notice'>OK</div><article><h1>Flood</h1><p>{long}</p></article>"
+            f"<div class='comments'><p>{long}</p><p>Reply</p><p>{long}</p></div><footer>{long}</footer>")
+    assert pagetext.main_text([page]) == [f"Flood\n\n{long.strip()}"]
