@@ -284,7 +284,8 @@ def first_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     .select("first.key"), "group-firsts")
     rows = docs.select(F.struct(*quoted(docs.columns)).alias("row"), key.alias("key"))
     one = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return (rows.join(first, "key", "left_semi").withColumn("one", one).where("one = 1")
+    # A merge join leaves the rows placed and sorted by key, so that they move once only.
+    return (rows.join(first.hint("merge"), "key", "left_semi").withColumn("one", one).where("one = 1")
             .select("row.*"))
 
 
