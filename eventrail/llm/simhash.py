@@ -281,11 +281,11 @@ def first_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     groups = near_duplicates(docs.select("doc_id", "text", key.alias("key")), shingle_words, radius)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
     first = written(groups.groupBy("component_fp").agg(F.min(order).alias("first"))
-                    .select("first.key"), "group-firsts")
-    rows = docs.select(F.struct(*quoted(docs.columns)).alias("row"), key.alias("key"))
-    one = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+                    .select("first.key.*"), "group-firsts")
+    rows = docs.select(F.struct(*quoted(docs.columns)).alias("row"), key.alias("key")).select("row", "key.*")
+    one = F.row_number().over(Window.partitionBy("a", "b").orderBy("a", "b"))
     # A merge join leaves the rows placed and sorted by key, so that they move once only.
-    return (rows.join(first.hint("merge"), "key", "left_semi").withColumn("one", one).where("one = 1")
+    return (rows.join(first.hint("merge"), ["a", "b"], "left_semi").withColumn("one", one).where("one = 1")
             .select("row.*"))
 
 

@@ -60,3 +60,9 @@ def test_groups_of_odd_rows(spark):
     assert sorted((plain_fingerprint(r.text) for r in kept.collect())) == sorted(
         fps[x] for x in set(label))
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_texts_move_once_when_copies_are_dropped(spark):
+    plan = simhash.first_of_each_group(documents(spark))._jdf.queryExecution().executedPlan().toString()
+    moved = plan.split("Window ")[1].split("\n")
+    assert sum("Exchange" in line for line in moved) == 2  # the rows, and the keys of those that stay
