@@ -5,25 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventrail.session import scratch_path
-from eventrail.sinks.tables import read_back, write_new
-
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder (``<folder>/<name>.parquet``)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a table in the session's shared checkpoint folder.
-
-    Later steps read the table instead of recomputing its plan, also after
-    executors were lost. Spark knows its size, so it can choose joins by it.
-    """
-    path = write_new(df, scratch_path(df.sparkSession, name))
-    return read_back(df.sparkSession, path, df.schema)
-
-
 def besides(df: DataFrame, *names: str) -> list[str]:
     """The columns of ``df`` other than ``names``, which a result is about to take."""
     return [c for c in df.columns if c.lower() not in names]

@@ -19,8 +19,9 @@ from math import factorial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventrail.llm.common import CAPITALS, written
+from eventrail.llm.common import CAPITALS
 from eventrail.llm.linefreq import WORD_GAP, bound
+from eventrail.sinks.tables import written
 
 MIN_WORDS = 200
 MIN_DISTINCT_PERCENT = 50

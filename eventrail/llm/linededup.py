@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventrail.llm.common import ASCII_SPACE, ascii_lower, written
+from eventrail.llm.common import ASCII_SPACE, ascii_lower
 from eventrail.llm.linefreq import bound
+from eventrail.sinks.tables import written
 
 MIN_DOCUMENTS = 10
 WORD_BITS = 64

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventrail.llm.common import besides, written
+from eventrail.llm.common import besides
+from eventrail.sinks.tables import written
 
 FANOUT = 8
 SLOTS = [f"slot{k}" for k in range(FANOUT)]

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventrail.llm.common import besides, quoted, text_key, written
+from eventrail.llm.common import besides, quoted, text_key
+from eventrail.sinks.tables import written
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
