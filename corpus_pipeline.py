@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrail.llm import contamination, langid, packing, simhash, surrogates
-from eventrail.llm.common import read_corpus, restored, set_aside, written
+from eventrail.llm.common import read_corpus, restored, set_aside
 from eventrail.llm.queries import DEMONSTRATION_KEY, tokenizer_file
+from eventrail.sinks.tables import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
