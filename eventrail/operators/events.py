@@ -37,11 +37,3 @@ def effective_events(emissions: DataFrame) -> DataFrame:
                  F.size(F.collect_set("incarnation")).cast("bigint").alias("emissions"))
             .select("run_id", "seq", "e.incarnation", "e.instance", "e.payload",
                     "e.clock_ms", "first_clock_ms", "emissions"))
-
-
-def latest_emissions(emissions: DataFrame) -> DataFrame:
-    """Per (run_id, seq) the highest-incarnation emission, all its columns kept."""
-    cols = [c for c in emissions.columns if c not in ("run_id", "seq")]
-    latest = F.max_by(F.struct(*cols), F.col("incarnation"))
-    return (emissions.groupBy("run_id", "seq").agg(latest.alias("e"))
-            .select("run_id", "seq", *[F.col("e." + c).alias(c) for c in cols]))

@@ -63,8 +63,3 @@ def stage_capacities(runs: DataFrame) -> DataFrame:
 def valid_runs_of(runs: DataFrame, *jobs: str) -> DataFrame:
     """Resolved, valid runs of the given job kinds."""
     return resolve_runs(runs).filter(F.col("valid") & F.col("job").isin(*jobs))
-
-
-def runs_of(runs: DataFrame, *jobs: str) -> DataFrame:
-    """Resolved runs of the given job kinds, valid or not."""
-    return resolve_runs(runs).filter(F.col("job").isin(*jobs))

@@ -61,19 +61,6 @@ def publish(df: DataFrame, folder: str, bootstrap_servers: str | None = None,
     return folder
 
 
-def publish_stream(df: DataFrame, folder: str, checkpoint: str,
-                   bootstrap_servers: str | None = None):
-    """Start a streaming publish of ``df``'s records; returns the streaming query."""
-    frame = kafka_frame(df)
-    spark = df.sparkSession
-    if bootstrap_servers and kafka_available(spark):
-        return (frame.writeStream.format("kafka")
-                .option("kafka.bootstrap.servers", bootstrap_servers)
-                .option("checkpointLocation", checkpoint).start())
-    return (frame.writeStream.format("parquet").partitionBy("topic")
-            .option("path", folder).option("checkpointLocation", checkpoint).start())
-
-
 def discard(df: DataFrame) -> int:
     """Consume every row of ``df`` and write nothing; returns the rows seen."""
     obs = Observation("discarded")
