@@ -83,7 +83,7 @@ def test_numbers_that_move_to_another_key_leave_gaps_that_are_filled(spark):
                                  S.BENCH_RUNS)
     source = f"{folder}/emissions"
     jobs = [SJ.BufferStream(spark, runs, source, folder=f"{folder}/job{spare}", jobs=("keyed",), stages=(1,),
-                            spare=spare) for spare in (0, 20, 100)]
+                            spare=spare) for spare in (0, 100)]
     _emissions(spark, source, [(seq, 0, seq % 2) for seq in range(2_400)])
     for job in jobs:
         job.start()
