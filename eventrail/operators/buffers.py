@@ -57,7 +57,7 @@ def _capacity(stage) -> Column:
     return F.element_at(F.col("capacities"), s.cast("int"))
 
 
-def _routed(numbers: DataFrame, settings: DataFrame, routes: Sequence[Route],
+def placed_numbers(numbers: DataFrame, settings: DataFrame, routes: Sequence[Route],
             stages: Sequence[int], bits: int = DEFAULT_BITS) -> DataFrame:
     """``numbers`` once per route, with route, part, stages, top, capacities and block.
 
@@ -90,7 +90,7 @@ def lowest_needed_blocks(numbers: DataFrame, settings: DataFrame, routes: Sequen
     """
     scope = [] if restarts is None else ["restart"]
     partition = ["run_id", *scope, "route", "part"]
-    placed = _routed(numbers, settings, routes, stages, bits)
+    placed = placed_numbers(numbers, settings, routes, stages, bits)
     if restarts is None:
         counts = placed.groupBy(*partition, "top", "block").agg(F.count(F.lit(1)).alias("n"))
     else:
@@ -123,22 +123,15 @@ def newest_emissions(emissions: DataFrame, settings: DataFrame, routes: Sequence
             .select(*emissions.columns))
 
 
-def stage_buffers(settings: DataFrame, events: DataFrame, saved: DataFrame,
-                  routes: Sequence[Route], padded: bool, stages: Sequence[int] = ALL_STAGES,
-                  scope: Sequence[str] = ()) -> DataFrame:
-    """Retained entries of every (run, [scope], stage, part).
+def newest_entries(placed: DataFrame, settings: DataFrame, saved: DataFrame,
+                   stages: Sequence[int] = ALL_STAGES, scope: Sequence[str] = ()) -> DataFrame:
+    """The entries that the buffers of :func:`stage_buffers` keep, events without their payload.
 
-    ``settings``: one row per run with run_id, parallelism and capacities.
-    ``events``: run_id, [scope], seq, payload, instance, incarnation; one row per number.
-    ``saved``: run_id, [scope], stage, slot, seq, payload, prio, incarnation: entries
-    already in a buffer (savepoint rows have ``prio = pos`` and no incarnation;
-    entries kept by an earlier run keep theirs).
-    Returns run_id, [scope], stage, part, seq, payload, copies, prio, incarnation, cap.
+    ``placed`` has the events as :func:`placed_numbers` returns them; for each buffer it must
+    hold the newest ones, older ones may be missing.
     """
     sc = list(scope)
-    routed = _routed(events.select("run_id", *sc, "seq", "instance", "incarnation"), settings,
-                     routes, stages)
-    first = (ranked_desc(routed, ["run_id", *sc, "route", "part"], block="block")
+    first = (ranked_desc(placed, ["run_id", *sc, "route", "part"], block="block")
              .filter(F.col("rank") <= F.col("top")))
     ev_stage = (first.withColumn("stage", F.explode("stages"))
                 .withColumn("cap", _capacity(F.col("stage")))
@@ -156,7 +149,25 @@ def stage_buffers(settings: DataFrame, events: DataFrame, saved: DataFrame,
                   F.col("prio").cast("bigint"), F.col("incarnation").cast("int")))
     cand = ev_stage.unionByName(sv)
     ranked = ranked_desc(cand, ["run_id", *sc, "stage", "part"], tiebreak="prio")
-    kept = ranked.filter(F.col("rank") <= F.col("cap"))
+    return ranked.filter(F.col("rank") <= F.col("cap"))
+
+
+def stage_buffers(settings: DataFrame, events: DataFrame, saved: DataFrame,
+                  routes: Sequence[Route], padded: bool, stages: Sequence[int] = ALL_STAGES,
+                  scope: Sequence[str] = ()) -> DataFrame:
+    """Retained entries of every (run, [scope], stage, part).
+
+    ``settings``: one row per run with run_id, parallelism and capacities.
+    ``events``: run_id, [scope], seq, payload, instance, incarnation; one row per number.
+    ``saved``: run_id, [scope], stage, slot, seq, payload, prio, incarnation: entries
+    already in a buffer (savepoint rows have ``prio = pos`` and no incarnation;
+    entries kept by an earlier run keep theirs).
+    Returns run_id, [scope], stage, part, seq, payload, copies, prio, incarnation, cap.
+    """
+    sc = list(scope)
+    placed = placed_numbers(events.select("run_id", *sc, "seq", "instance", "incarnation"), settings,
+                            routes, stages)
+    kept = newest_entries(placed, settings, saved, stages, sc)
     if padded:
         copies = F.when((F.col("n") <= F.col("cap")) & (F.col("rank") == F.col("n")),
                         F.col("cap") - F.col("n") + 1).otherwise(F.lit(1))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from eventrail.plans import buffers, delivery, emissions, endtoend, jobs, ledger, routing, settings
-from eventrail.plans import sources, topics
+from eventrail.plans import buffers, delivery, emissions, endtoend, jobs, ledger, loads, routing
+from eventrail.plans import settings, sources, topics
 
-PLAN_MODULES = [buffers, delivery, emissions, endtoend, jobs, ledger, routing, settings, sources, topics]
+PLAN_MODULES = [buffers, delivery, emissions, endtoend, jobs, ledger, loads, routing, settings, sources,
+                topics]
 SQL_FOLDER = Path(buffers.__file__).resolve().parent
 
 
