@@ -2,14 +2,20 @@
 
 Texts are compared as words: runs of letters, digits and characters beyond
 ASCII, with A-Z as a-z. Every run of ``WINDOW_WORDS`` words of a benchmark
-item is a pattern, and one Aho-Corasick automaton over all patterns scans each
-document once.
+item is a window, and one Aho-Corasick automaton scans each document once.
+
+An automaton over whole windows would spell each word of the benchmark 13
+times. It holds short pieces instead, placed so that every window contains one;
+where a piece occurs, the windows around it are looked up and compared word by
+word. That takes some 40 bytes of memory for each byte of benchmark text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,40 +25,87 @@ from eventrail.llm.words import original_offsets, split_words
 from eventrail.sinks.tables import written
 
 WINDOW_WORDS = 13
-# Benchmark text per automaton. More of it takes further passes.
-AUTOMATON_BYTES = 1 << 20
+# Benchmark text that one automaton takes, as each worker holds it. More of it takes further passes.
+AUTOMATON_BYTES = 16 << 20
+# Windows that are looked up at once in a document.
+LOOKUP_ROWS = 1 << 16
 
 
 class PassageFinder:
-    """One automaton over all windows of the items (id, text).
+    """All windows of the items (id, text), and an automaton that says where to look for them.
 
-    Each word of the items is one character of the automaton's alphabet, so a
-    match's place is a word number. Items of fewer words than a window are one
-    window; items without words have none.
+    Each word of the items is spelled as two letters, one from either half of
+    the alphabet, so that matches begin and end with words, and no state of
+    the automaton has many ways to go on. Items of fewer words than a window
+    are one window; items without words have none.
     """
 
     def __init__(self, items: list[tuple[int, str]], window_words: int = WINDOW_WORDS):
         import ahocorasick
 
-        self._letters: dict[bytes, str] = {}
-        windows: dict[str, set[int]] = {}
-        for item_id, text in items:
-            words = self._spell(split_words(text), learn=True)
-            for at in range(max(1, len(words) - window_words + 1) if words else 0):
-                windows.setdefault(words[at:at + window_words], set()).add(item_id)
+        self._window = window_words
+        self._piece = window_words // 3 + 1
+        texts = [split_words(text) for _, text in items]
+        known = dict.fromkeys(word for words in texts for word in words)
+        half = isqrt(len(known)) + 1
+        self._letters = {word: chr(1 + n // half) + chr(1 + half + n % half) for n, word in enumerate(known)}
+
+        whole: dict[str, set[int]] = {}  # items shorter than a window
+        pieces: set[str] = set()
+        long_texts, owners = [], []
+        for (item_id, _), words in zip(items, texts):
+            spelled = self._spell(words)
+            if len(words) >= window_words:
+                long_texts.append(_numbers(spelled))
+                owners.append(item_id)
+                # Any window holds the piece at one of the places that are this far apart.
+                for at in range(0, len(words) - self._piece + 1, self._slack + 1):
+                    pieces.add(spelled[2 * at:2 * (at + self._piece)])
+            elif words:
+                whole.setdefault(spelled, set()).add(item_id)
         self._automaton = ahocorasick.Automaton()
-        for window, ids in windows.items():
-            self._automaton.add_word(window, (len(window), ids - {None}))
-        if windows:
+        for pattern in whole.keys() | pieces:
+            self._automaton.add_word(
+                pattern, (len(pattern) // 2, whole.get(pattern, set()) - {None}, pattern in whole, pattern in pieces))
+        self._empty = not (whole or pieces)
+        if not self._empty:
             self._automaton.make_automaton()
-        self._empty = not windows
+        self._index(long_texts, owners)
+
+    @property
+    def _slack(self) -> int:
+        return self._window - self._piece
 
-    def _spell(self, words: list[bytes], learn: bool = False) -> str:
+    def _spell(self, words: list[bytes]) -> str:
         letters = self._letters
-        if learn:
-            for word in words:
-                letters.setdefault(word, chr(len(letters) + 1))
-        return "".join([letters.get(word, "\0") for word in words])
+        return "".join([letters.get(word, "\0\0") for word in words])
+
+    def _index(self, texts: list[np.ndarray], owners: list[int]) -> None:
+        """Sort all windows by a hash that no two different ones share."""
+        self._words = np.concatenate([*texts, np.zeros(0, np.uint64)])
+        first = np.cumsum([0, *map(len, texts)])
+        places = np.concatenate([np.arange(a, b - self._window + 1) for a, b in zip(first, first[1:])]
+                                + [np.zeros(0, np.int64)])
+        item = np.repeat(np.arange(len(texts)), [len(t) - self._window + 1 for t in texts])
+        self._owners = owners
+        self._factor = np.uint64(0x9E3779B97F4A7C15)
+        while True:
+            hashes = self._hashed(self._words)[places] if len(places) else np.zeros(0, np.uint64)
+            order = np.argsort(hashes, kind="stable")
+            self._hashes, self._places, self._items = hashes[order], places[order], item[order]
+            same = np.flatnonzero(self._hashes[1:] == self._hashes[:-1])
+            if all(np.array_equal(self._words[self._places[same] + k], self._words[self._places[same + 1] + k])
+                   for k in range(self._window)):
+                return
+            self._factor += np.uint64(2)
+
+    def _hashed(self, numbers: np.ndarray) -> np.ndarray:
+        """The hash of the window that starts at each word."""
+        n = len(numbers) - self._window + 1
+        out = np.zeros(n, np.uint64)
+        for k in range(self._window):
+            out = (out ^ (out >> np.uint64(29))) * self._factor + numbers[k:k + n]
+        return out
 
     def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[int]]:
         """Merged ranges of word numbers that windows cover, and the items they come from."""
@@ -60,13 +113,42 @@ class PassageFinder:
         items: set[int] = set()
         if self._empty:
             return ranges, items
-        for last, (n, ids) in self._automaton.iter(self._spell(words)):
-            start, end = last + 1 - n, last + 1
-            items |= ids
-            while ranges and ranges[-1][1] >= start:  # windows come in order of their ends
-                start = min(start, ranges.pop()[0])
-            ranges.append((start, end))
-        return ranges, items
+        spelled = self._spell(words)
+        near: list[int] = []
+        for last, (n, ids, is_whole, is_piece) in self._automaton.iter(spelled):
+            start = (last + 1) // 2 - n
+            if is_whole:
+                ranges.append((start, start + n))
+                items |= ids
+            if is_piece:
+                near.append(start)
+        if near and len(words) >= self._window:
+            numbers = _numbers(spelled)
+            maybe = np.zeros(len(words) + self._slack, bool)
+            for k in range(self._slack + 1):  # the piece may stand anywhere in the window
+                maybe[np.array(near) + k] = True
+            maybe = maybe[self._slack:][:len(words) - self._window + 1]
+            starts = np.flatnonzero(maybe)
+            hashes = self._hashed(numbers)
+            for at in range(0, len(starts), LOOKUP_ROWS):
+                some = starts[at:at + LOOKUP_ROWS]
+                found = np.searchsorted(self._hashes, hashes[some])
+                inside = found < len(self._hashes)
+                some, found = some[inside], found[inside]
+                equal = np.ones(len(some), bool)
+                for k in range(self._window):
+                    equal &= self._words[self._places[found] + k] == numbers[some + k]
+                ranges += [(a, a + self._window) for a in some[equal].tolist()]
+                for low in np.unique(found[equal]):
+                    high = np.searchsorted(self._hashes, self._hashes[low], "right")
+                    items.update(self._owners[i] for i in np.unique(self._items[low:high]))
+        return _merged(ranges), items - {None}
+
+
+def _numbers(spelled: str) -> np.ndarray:
+    """One number for each word of a text spelled in pairs of letters."""
+    pairs = np.frombuffer(spelled.encode("utf-32-le"), np.uint32).reshape(-1, 2).astype(np.uint64)
+    return (pairs[:, 0] << np.uint64(32)) | pairs[:, 1]
 
 
 def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:

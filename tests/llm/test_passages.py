@@ -1,5 +1,6 @@
 """Benchmark passages, license notices and page text."""
 
+import random
 import re
 
 from eventrail.llm import contamination, licenses, pagetext
@@ -38,6 +39,27 @@ def test_passages_equal_a_search_for_every_window(spark):
     assert contamination.find_passages(documents(spark, rows), none).where("found.n_hit > 0").count() == 0
 
 
+def test_windows_of_few_words_that_repeat():
+    """Texts of two words meet many windows at once, also across items and at both ends."""
+    draw = random.Random(5)
+    for window in (1, 2, 3, 4, 7, 13):
+        for _ in range(60):
+            items = [(i, " ".join(draw.choices("ab", k=draw.randrange(24)))) for i in range(4)]
+            words = [w.encode() for w in draw.choices("abc", (6, 6, 1), k=draw.randrange(60))]
+            hit, ids = set(), set()
+            for item_id, text in items:
+                pattern = text.encode().split()
+                n = min(window, len(pattern))
+                for a in range(len(pattern) - n + 1 if n else 0):
+                    for k in range(len(words) - n + 1):
+                        if words[k:k + n] == pattern[a:a + n]:
+                            hit.update(range(k, k + n))
+                            ids.add(item_id)
+            ranges, found = contamination.PassageFinder(items, window).find(words)
+            assert found == ids and {k for a, b in ranges for k in range(a, b)} == hit
+            assert sum(b - a for a, b in ranges) == len(hit)
+
+
 def test_license_notices_are_found_whole_and_placed(spark):
     texts = [f"{prose(k, 50 + 7 * k)}\n{text}\n{prose(90 + k, 40)}"
              for k, (_, text) in enumerate(LICENSE_TEXTS)]
