@@ -81,11 +81,17 @@ def _unseen_runs(spark: SparkSession, runs: DataFrame, pos) -> DataFrame:
 
 
 def _moved_runs(emissions: DataFrame, pos) -> DataFrame:
-    """run_id of runs in which a number came back from another instance since ``pos``."""
+    """run_id of runs in which a number came back from another instance since ``pos``.
+
+    A restart replays a run's last numbers, so earlier rows are compared only from the
+    lowest number on that came since.
+    """
     at = F.timestamp_micros(F.lit(pos["logged_us"]))
     since = emissions.filter(F.col("logged_at") >= at).select(
         "run_id", "seq", F.col("instance").alias("now"))
-    before = emissions.filter(F.col("logged_at") <= at).select("run_id", "seq", "instance")
+    lowest = TB.written(since.groupBy("run_id").agg(F.min("seq").alias("lowest")), "lowest-numbers")
+    before = (emissions.filter(F.col("logged_at") <= at).join(lowest, "run_id")
+              .filter(F.col("seq") >= F.col("lowest")).select("run_id", "seq", "instance"))
     return (before.join(since, ["run_id", "seq"]).filter(F.col("instance") != F.col("now"))
             .select("run_id").distinct())
 
