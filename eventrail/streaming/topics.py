@@ -19,11 +19,13 @@ class TopicConsumer:
     Of an event's records the earliest counts, by record time, partition and offset. Spark
     keeps the earliest one of every event in state, without a watermark, as an event may
     come again at any time. A micro-batch adds only the events whose record changed, so the
-    table is the smallest of an event's versions, also if a micro-batch was replayed.
+    table is the smallest of an event's versions, also if a micro-batch was replayed. It takes
+    up to ``files_per_batch`` new files.
     """
 
-    def __init__(self, spark: SparkSession, source: str, folder: str | None = None):
-        self.spark, self.source = spark, source
+    def __init__(self, spark: SparkSession, source: str, folder: str | None = None,
+                 files_per_batch: int = 1):
+        self.spark, self.source, self.files_per_batch = spark, source, files_per_batch
         self.folder = folder or scratch_path(spark, "topic-consumer")
 
     @staticmethod
@@ -37,7 +39,8 @@ class TopicConsumer:
     def start(self, available_now: bool = True) -> list:
         """Consume the files present (or keep running); returns the streaming queries."""
         use_rocksdb_state(self.spark)
-        good, bad = TP.decode_records(file_stream(self.spark, self.source, S.CONSUMED_RECORDS))
+        good, bad = TP.decode_records(
+            file_stream(self.spark, self.source, S.CONSUMED_RECORDS, self.files_per_batch))
         events = self._earliest(good).writeStream.outputMode("update").foreachBatch(self._append)
         rejected = bad.writeStream.format("parquet").option("path", f"{self.folder}/quarantine")
         return [run_query(events, f"{self.folder}/events-checkpoint", available_now),
