@@ -2,6 +2,7 @@
 
 import pytest
 
+from eventrail.operators.ordered import ranked_desc
 from tests.registry import reference_queries
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
@@ -39,3 +40,12 @@ def test_buffers_rank_events_without_their_payloads(spark, sf001, name):
     for node in windows:
         columns = [node.output().apply(i).name() for i in range(node.output().size())]
         assert "payload" not in columns  # entries of a savepoint carry theirs, as saved_payload
+
+
+def test_ranking_counts_the_rows_of_a_block_without_a_window(spark):
+    rows = spark.range(9).selectExpr("id % 2 AS run_id", "id AS seq")
+    ranked = ranked_desc(rows, ["run_id"], bits=1)
+    assert "count(1) windowspecdefinition" not in ranked._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.run_id, r["rank"], r.seq, r.n) for r in ranked.collect()) == [
+        (0, 1, 8, 5), (0, 2, 6, 5), (0, 3, 4, 5), (0, 4, 2, 5), (0, 5, 0, 5),
+        (1, 1, 7, 4), (1, 2, 5, 4), (1, 3, 3, 4), (1, 4, 1, 4)]
