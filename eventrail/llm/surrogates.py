@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import hmac
 import re
-from collections.abc import Callable, Iterator
+from collections import ChainMap
+from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
@@ -72,8 +73,8 @@ _JAVA = r"\p{Lu}", r"\p{L}"
 TRIGGER = rf"@|\d[ ./()-]{{0,3}}\d|[:=]|{_capital(*_JAVA)}\.? {_between(_JAVA[0])}{_capital(*_JAVA)}"
 TITLED = rf"(?:{'|'.join(TITLES)})\.? {_JAVA[0]}"
 
-# A given name gathered from the corpus has at least this share of the names after titles.
-# So there are at most 100,000 of them, whatever the size of the corpus.
+# Every task knows the gathered given names that have at least this share of the names after
+# titles. They are at most 100,000, whatever the size of the corpus; texts are joined with the rest.
 GATHERED_SHARE = 1e-5
 
 Entity = tuple[int, int, str, str]
@@ -108,7 +109,13 @@ def titled_given_names(text: str) -> Iterator[tuple[str, str, bool]]:
             yield words[0].casefold(), gender, _in_lower_case(words[0], text)
 
 
-def _name_parts(text: str, given: dict[str, str]) -> Iterator[Entity]:
+def _unlisted_words(text: str, given: dict[str, str]) -> set[str]:
+    """The words of possible names in a text, in lower case, that are neither listed nor in ``given``."""
+    words = {w for m in _NAMES.finditer(text) for w in _CAPITALISED.findall(m[0]) if w not in TITLES}
+    return {key for key in map(str.casefold, words) if key not in _LISTED and key not in given}
+
+
+def _name_parts(text: str, given: Mapping[str, str]) -> Iterator[Entity]:
     """All parts of names after a title or a given name, and where they recur alone."""
     known: dict[str, str] = {}
 
@@ -167,7 +174,7 @@ def _numbers(text: str, start: int, end: int) -> Iterator[Entity]:
         first += 1
 
 
-def find_entities(text: str | None, given: dict[str, str] | None = None) -> list[Entity]:
+def find_entities(text: str | None, given: Mapping[str, str] | None = None) -> list[Entity]:
     """(start, end, kind, canonical form) of the personal data in a text, without overlaps.
 
     ``given`` has further given names in lower case, with their gender.
@@ -269,7 +276,7 @@ def _dressed(original: str, kind: str, new: str) -> str:
 
 
 def replace_entities(text: str, secret: bytes, later: dict[tuple[str, str], str] | None = None,
-                     given: dict[str, str] | None = None) -> str:
+                     given: Mapping[str, str] | None = None) -> str:
     """``text`` with each entity's surrogate in its place: that in ``later``, or its first one."""
     out, at = [], 0
     for start, end, kind, key in find_entities(text, given):
@@ -279,12 +286,12 @@ def replace_entities(text: str, secret: bytes, later: dict[tuple[str, str], str]
     return "".join(out) + text[at:]
 
 
-def corpus_given_names(texts: DataFrame) -> dict[str, str]:
+def gathered_given_names(texts: DataFrame) -> tuple[dict[str, str], DataFrame]:
     """Given names that follow a title anywhere in ``texts`` (text), with their gender.
 
+    The frequent ones (``GATHERED_SHARE``) are a dictionary, the others a table (name, gender).
     Words that most of these texts also have in lower case are left out, as in
-    'Miss The Train', and so are very rare ones (``GATHERED_SHARE``), which are still found
-    where they follow a title. Of both genders, the more frequent one counts.
+    'Miss The Train'. Of both genders, the more frequent one counts.
     """
     def titled(batches):
         import pyarrow as pa
@@ -304,7 +311,35 @@ def corpus_given_names(texts: DataFrame) -> dict[str, str]:
                  F.count(F.lit(1)).alias("n"),
                  (2 * F.count_if("ordinary") < F.count(F.lit(1))).alias("is_name")), "given-names")
     least = (found.agg(F.sum("n")).first()[0] or 0) * GATHERED_SHARE
-    return {r.name: r.gender for r in found.where(F.col("is_name") & (F.col("n") >= least)).collect()}
+    names = found.where("is_name")
+    return ({r.name: r.gender for r in names.where(F.col("n") >= least).collect()},
+            names.where(F.col("n") < least).select("name", "gender"))
+
+
+def corpus_given_names(texts: DataFrame) -> dict[str, str]:
+    """The frequent ones of :func:`gathered_given_names`."""
+    return gathered_given_names(texts)[0]
+
+
+def rare_names_by_text(texts: DataFrame, given: dict[str, str], rare: DataFrame) -> DataFrame:
+    """(key, rare) of the ``texts`` (text, key) with names of ``rare``: these, with their gender."""
+    def words(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            rows = [(i, word) for i, t in enumerate(batch.column("text"))
+                    for word in _unlisted_words(t.as_py(), given)]
+            at, found = zip(*rows) if rows else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key").take(pa.array(at, pa.int64())), pa.array(found, pa.string())],
+                names=["key", "name"])
+
+    return (texts.mapInArrow(words, "key struct<a: long, b: long>, name string").join(rare, "name").distinct()
+            .groupBy("key").agg(F.collect_list(F.struct("name", "gender")).alias("rare")))
+
+
+def _with_rare(given: dict[str, str], rare: list[dict[str, str]] | None) -> Mapping[str, str]:
+    return ChainMap({r["name"]: r["gender"] for r in rare}, given) if rare else given
 
 
 def later_surrogates(names: DataFrame, secret: bytes) -> DataFrame:
@@ -356,21 +391,29 @@ def pseudonymise(docs: DataFrame, secret: bytes) -> DataFrame:
     """
     may_hold = F.coalesce(F.col("text").rlike(TRIGGER), F.lit(False))
     key = text_key(F.col("text"))
-    given = corpus_given_names(docs)
+    given, infrequent = gathered_given_names(docs)
+    texts = docs.where(may_hold).select("text", key.alias("key"))
+    rare = None if infrequent.isEmpty() else written(rare_names_by_text(texts, given, infrequent), "rare-names")
+
+    def with_rare(rows: DataFrame) -> DataFrame:
+        if rare is None:
+            return rows.withColumn("rare", F.lit(None).cast("array<struct<name: string, gender: string>>"))
+        return rows.join(rare, "key", "left")
 
     def names(batches):
         import pyarrow as pa
 
         for batch in batches:
-            rows = [(i, *name) for i, t in enumerate(batch.column("text"))
-                    for name in dict.fromkeys((k, e) for *_, k, e in find_entities(t.as_py(), given) if is_name(k))]
+            rows = [(i, *name) for i, (t, others) in enumerate(zip(batch.column("text"), batch.column("rare")))
+                    for name in dict.fromkeys((k, e) for *_, k, e in find_entities(
+                        t.as_py(), _with_rare(given, others.as_py())) if is_name(k))]
             at, kinds, keys = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key").take(pa.array(at, pa.int64())), pa.array(kinds, pa.string()),
                  pa.array(keys, pa.string())], names=["key", "kind", "entity"])
 
-    held = written(docs.where(may_hold).select("text", key.alias("key"))
-                   .mapInArrow(names, "key struct<a: long, b: long>, kind string, entity string"), "names")
+    held = written(with_rare(texts).mapInArrow(
+        names, "key struct<a: long, b: long>, kind string, entity string"), "names")
     later = later_surrogates(written(held.select("kind", "entity").distinct(), "distinct-names"), secret)
     by_text = written(held.distinct().join(later, ["kind", "entity"]).groupBy("key").agg(
         F.collect_list(F.struct("kind", "entity", "surrogate")).alias("later")), "later-surrogates")
@@ -384,10 +427,12 @@ def pseudonymise(docs: DataFrame, secret: bytes) -> DataFrame:
             row = dict(zip(columns, batch.column("row").flatten()))
             row["text"] = pa.array([
                 replace_entities(text.as_py(), secret,
-                                 {(r["kind"], r["entity"]): r["surrogate"] for r in later.as_py() or ()}, given)
-                for text, later in zip(row["text"], batch.column("later"))], pa.string())
+                                 {(r["kind"], r["entity"]): r["surrogate"] for r in later.as_py() or ()},
+                                 _with_rare(given, others.as_py()))
+                for text, later, others in zip(row["text"], batch.column("later"), batch.column("rare"))],
+                pa.string())
             yield pa.RecordBatch.from_arrays(list(row.values()), names=columns)
 
-    found = (docs.where(may_hold).select(F.struct(*quoted(columns)).alias("row"), key.alias("key"))
-             .join(by_text, "key", "left").select("row", "later"))
+    found = with_rare(docs.where(may_hold).select(F.struct(*quoted(columns)).alias("row"), key.alias("key"))
+                      .join(by_text, "key", "left")).select("row", "later", "rare")
     return docs.where(~may_hold).union(found.mapInArrow(rewrite, docs.schema))

@@ -101,6 +101,19 @@ def test_every_part_of_a_name_is_replaced(spark):
     assert got[1].split()[1] == got[2].split()[1]
 
 
+def test_rare_given_names_are_replaced_also_without_a_title(spark, monkeypatch):
+    # People here are made up for the test.
+    texts = ["Herr Xaver Huber came.", "Yesterday Xaver Fischer left.", "Dr. Quenna Vale and Ms Quenna Vale",
+             "Then Quenna Vale spoke.", "Then Quenna Vale spoke.", "The river rose"]
+    frame = documents(spark, [(i, t, *"ab", 0, *"xxxxx") for i, t in enumerate(texts)])
+    frequent = sorted((r.doc_id, r.text) for r in surrogates.pseudonymise(frame, b"key").collect())
+    monkeypatch.setattr(surrogates, "GATHERED_SHARE", 2)
+    assert surrogates.corpus_given_names(frame) == {}
+    rare = sorted((r.doc_id, r.text) for r in surrogates.pseudonymise(frame, b"key").collect())
+    assert rare == frequent and len(rare) == len(texts)
+    assert not {"Xaver", "Fischer", "Quenna", "Vale"} & set(re.findall(r"\w+", " ".join(t for _, t in rare)))
+
+
 def test_unlisted_given_names_have_different_surrogates(spark):
     # People here are made up for the test.
     people = [(title, f"X{a}{b}{c}{end}") for title, end in (("Frau", "e"), ("Herr", "k"))
